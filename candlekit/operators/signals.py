@@ -8,7 +8,7 @@ crossover tests compare the unrounded averages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlekit import schemas
@@ -26,6 +26,34 @@ def _trailing(n: int, key: str = "symbol"):
     return series_window(key).rowsBetween(-(n - 1), 0)
 
 
+# Closes carry at most eight decimal places, so the crossover tests compare sums of closes
+# scaled by 1e8 as exact integers: avg_a > avg_b exactly when sum_a * n_b > sum_b * n_a.
+# Equal averages (a flat stretch) then compare equal, where doubles would differ by noise.
+PRICE_SCALE = 100_000_000
+
+
+def _scaled_close():
+    return F.round(F.col("close") * F.lit(float(PRICE_SCALE))).cast("bigint")
+
+
+def _mean_parts(n: int, name: str) -> list:
+    """Exact sum (as DECIMAL(38,0)) and count of scaled non-NULL closes over the trailing
+    ``n`` rows."""
+    frame = _trailing(n)
+    return [
+        F.sum("_scaled").over(frame).cast("decimal(38,0)").alias(f"_sum_{name}"),
+        F.count("_scaled").over(frame).cast("decimal(38,0)").alias(f"_cnt_{name}"),
+    ]
+
+
+def _above(a: str, b: str, prev: bool = False) -> Column:
+    """mean ``a`` > mean ``b`` exactly (NULL when either has no values)."""
+    p = "_prev" if prev else ""
+    return (F.col(f"{p}_sum_{a}") * F.col(f"{p}_cnt_{b}")) > (
+        F.col(f"{p}_sum_{b}") * F.col(f"{p}_cnt_{a}")
+    )
+
+
 def with_indicators(
     df: DataFrame,
     fast: int = FAST,
@@ -33,35 +61,39 @@ def with_indicators(
     horizons=schemas.HORIZONS,
     zscore: bool = True,
 ) -> DataFrame:
-    """Add unrounded ``_ma_fast``, ``_ma_slow``, ``_sd_slow``, ``price_after_Nh`` and, from a
-    second window pass over the same ordering, ``_prev_fast`` and ``_prev_slow``."""
+    """Add unrounded ``_ma_fast``, ``_ma_slow``, ``_sd_slow``, ``price_after_Nh``, the exact
+    sums and counts of both averages and, from a second window pass over the same
+    ordering, their previous values. Both passes share one partitioning and ordering."""
     w = series_window()
     cols = [
         F.avg("close").over(_trailing(fast)).alias("_ma_fast"),
         F.avg("close").over(_trailing(slow)).alias("_ma_slow"),
+        *_mean_parts(fast, "fast"),
+        *_mean_parts(slow, "slow"),
     ]
     if zscore:
         cols.append(F.stddev_samp("close").over(_trailing(slow)).alias("_sd_slow"))
     cols += [F.lead("close", n).over(w).alias(f"price_after_{n}h") for n in horizons]
-    first = df.select("*", *cols)
+    first = df.withColumn("_scaled", _scaled_close()).select("*", *cols)
     return first.select(
         "*",
-        F.lag("_ma_fast").over(w).alias("_prev_fast"),
-        F.lag("_ma_slow").over(w).alias("_prev_slow"),
+        *[
+            F.lag(f"_{part}_{name}").over(w).alias(f"_prev_{part}_{name}")
+            for part in ("sum", "cnt")
+            for name in ("fast", "slow")
+        ],
     )
 
 
 def _golden():
     return F.coalesce(
-        (F.col("_prev_fast") < F.col("_prev_slow")) & (F.col("_ma_fast") > F.col("_ma_slow")),
-        F.lit(False),
+        _above("slow", "fast", prev=True) & _above("fast", "slow"), F.lit(False)
     )
 
 
 def _death():
     return F.coalesce(
-        (F.col("_prev_fast") > F.col("_prev_slow")) & (F.col("_ma_fast") < F.col("_ma_slow")),
-        F.lit(False),
+        _above("fast", "slow", prev=True) & _above("slow", "fast"), F.lit(False)
     )
 
 
@@ -157,20 +189,6 @@ def forward_returns(silver: DataFrame, horizons=schemas.HORIZONS) -> DataFrame:
     )
 
 
-def crossover_outcomes(
-    silver: DataFrame, fast: int, slow: int, horizon: int = 24
-) -> DataFrame:
-    """Per symbol, BUY signals of a (fast, slow) crossover and their outcome after
-    ``horizon`` rows: ``signal`` and ``is_profit`` columns only."""
-    ind = with_indicators(
-        silver.select("symbol", "open_time", "close"),
-        fast=fast, slow=slow, horizons=(horizon,), zscore=False,
-    )
-    return ind.select(
-        "symbol", _signal().alias("signal"), _is_profit(horizon).alias("is_profit"),
-    )
-
-
 SWEEP_FAST = (5, 7, 10, 12)
 SWEEP_SLOW = (20, 26, 50)
 
@@ -182,23 +200,30 @@ def ma_window_sweep(
 
     All averages, their previous values and the forward close come from windows sharing one
     partitioning and ordering (one exchange, one sort). Each symbol is then aggregated once
-    with conditional counts for every pair, and only the aggregated row is unpivoted.
+    with conditional counts for every pair, and only the aggregated rows are unpivoted.
     """
     w = series_window()
     lengths = sorted(set(fasts) | set(slows))
-    staged = silver.select(
-        "symbol", "open_time", "close",
-        *[F.avg("close").over(_trailing(n)).alias(f"_ma{n}") for n in lengths],
+    staged = silver.select("symbol", "open_time", "close").withColumn("_scaled", _scaled_close())
+    staged = staged.select(
+        "*",
+        *[c for n in lengths for c in _mean_parts(n, str(n))],
         F.lead("close", horizon).over(w).alias("_future"),
     )
-    staged = staged.select("*", *[F.lag(f"_ma{n}").over(w).alias(f"_prev{n}") for n in lengths])
+    staged = staged.select(
+        "*",
+        *[
+            F.lag(f"_{part}_{n}").over(w).alias(f"_prev_{part}_{n}")
+            for part in ("sum", "cnt")
+            for n in lengths
+        ],
+    )
     rose = F.col("_future") > F.col("close")
     aggs = []
     pairs = [(f, s) for f in fasts for s in slows]
     for f, s in pairs:
         buy = F.coalesce(
-            (F.col(f"_prev{f}") < F.col(f"_prev{s}")) & (F.col(f"_ma{f}") > F.col(f"_ma{s}")),
-            F.lit(False),
+            _above(str(s), str(f), prev=True) & _above(str(f), str(s)), F.lit(False)
         )
         aggs += [
             F.count_if(buy).alias(f"_n_{f}_{s}"),

@@ -121,8 +121,8 @@ def merge_repair_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gold_for_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold from the rows landed before the first repair, merge the later
-    rows into silver, and rewrite gold only for the symbols they touch; returns the gold
-    keys that are new or changed."""
+    rows into silver, and rewrite only the gold rows they can reach; returns the gold keys
+    that are new or changed."""
     bronze = inputs.bronze(spark, data_dir)
     cutoff = repair_cutoff(bronze)
     root = run_folder(spark, "refresh-gold")
@@ -130,6 +130,5 @@ def refresh_gold_for_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.build_silver(bronze.where(F.col("landed_at") < cutoff), silver_path)
     warehouse.build_gold(spark, silver_path, gold_path)
     late = bronze_ops.type_bronze_rows(bronze.where(F.col("landed_at") >= cutoff))
-    merged = warehouse.merge_into_silver(spark, silver_path, late)
-    touched = merged.where(F.col("action") != warehouse.KEEP).select("symbol")
-    return warehouse.refresh_gold_for_symbols(spark, silver_path, gold_path, touched)
+    warehouse.merge_into_silver(spark, silver_path, late)
+    return warehouse.refresh_gold_range(spark, silver_path, gold_path, late)

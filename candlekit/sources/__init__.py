@@ -6,7 +6,9 @@ from candlekit.sources.tables import (
     read_events,
     read_landed_files,
     read_markets,
+    month_of,
     read_pages,
+    read_series_partitions,
     read_series_table,
     read_table,
     read_trades,
@@ -20,7 +22,9 @@ __all__ = [
     "read_events",
     "read_landed_files",
     "read_markets",
+    "month_of",
     "read_pages",
+    "read_series_partitions",
     "read_series_table",
     "read_table",
     "read_trades",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit import schemas
+from candlekit.schemas import StringType, StructField, StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,34 +61,49 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_series_table(df: DataFrame, path: str, partition_col: str = "symbol") -> None:
-    """Replace a stored silver or gold table.
+MONTH = "month"
 
-    Rows are clustered by symbol, one directory per symbol, and sorted by open time inside
-    each file, so a dashboard filter on symbol prunes directories and every file reads back
-    in series order. A series is at most one row per hour, so a symbol's rows fit one task.
-    """
-    (
-        df.repartition(partition_col)
-        .sortWithinPartitions(partition_col, "open_time")
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+
+def month_of(ts: str = "open_time"):
+    """The ``yyyy-MM`` UTC month of a timestamp column, the time partition of stored series."""
+    return F.date_format(F.col(ts), "yyyy-MM")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "symbol") -> None:
-    """Replace only the partitions of a stored series table that ``df`` holds rows for."""
-    (
-        df.repartition(partition_col)
-        .sortWithinPartitions(partition_col, "open_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
+def _series_writer(df: DataFrame):
+    return (
+        df.withColumn(MONTH, month_of())
+        .repartition(MONTH, "symbol")
+        .sortWithinPartitions("symbol", "open_time")
+        .write.partitionBy(MONTH)
     )
 
 
+def write_series_table(df: DataFrame, path: str) -> None:
+    """Replace a stored silver, gold or candle table.
+
+    Rows are stored under ``month=…`` folders; inside a folder each symbol's month lies in
+    one file, sorted by symbol and open time, so a date filter prunes folders, a symbol
+    filter skips row groups by their statistics, and every series reads back in order. An
+    incremental job rewrites only the months it touches. A series holds at most 744 rows a
+    month, so folders grow with the number of symbols, not with time, and files stay large
+    enough however many symbols there are (a folder per symbol and month would leave
+    hundreds of thousands of tiny files).
+    """
+    _series_writer(df).mode("overwrite").parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str) -> None:
+    """Replace only the month folders of a stored series table that ``df`` holds rows
+    for; ``df`` must hold every row those folders keep."""
+    _series_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_series_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored series table with its ``month`` partition column, for partition pruning."""
+    full = StructType(list(schema.fields) + [StructField(MONTH, StringType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames(), MONTH)
+
+
 def read_series_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored silver or gold table back in its declared column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

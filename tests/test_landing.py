@@ -49,3 +49,34 @@ def test_relanding_replaces_only_that_batch(spark, tmp_path):
         spark, root, "incremental", "AAAUSDT_incremental_20250101_0100").collect()) == sorted(a)
     land_batch(_frame(spark, []), root)  # an empty batch writes nothing
     assert _landed(spark, root) == after
+
+
+def test_gold_range_refresh_equals_rebuild(spark, tmp_path):
+    """A candle landing late in the middle of a series changes only gold rows from 168
+    rows before it to 20 rows after it, and the stored gold equals a full rebuild."""
+    import datetime as dt
+
+    from candlekit import schemas
+    from candlekit.operators.signals import gold_trading_signal
+    from candlekit.plans.warehouse import build_gold, merge_into_silver, refresh_gold_range
+    from candlekit.sources import read_series_table, write_series_table
+    from tests.duckdb_compare import compare
+
+    def candle(h, close):
+        t = dt.datetime.fromtimestamp((T0 + h * H) / 1000, tz=dt.timezone.utc)
+        return (t, t + dt.timedelta(milliseconds=H - 1), "AAAUSDT", close, close, close, close, 1.0, 1.0, 3)
+
+    hours = [h for h in range(500) if h != 300]
+    early = spark.createDataFrame([candle(h, 100.0 + (h * 37) % 11) for h in hours], schemas.SILVER)
+    late = spark.createDataFrame([candle(300, 250.0)], schemas.SILVER)
+    silver_path, gold_path = str(tmp_path / "silver"), str(tmp_path / "gold")
+    write_series_table(early, silver_path)
+    build_gold(spark, silver_path, gold_path)
+    merge_into_silver(spark, silver_path, late)
+    changes = refresh_gold_range(spark, silver_path, gold_path, late).collect()
+    full = gold_trading_signal(early.unionByName(late))
+    assert not compare(read_series_table(spark, gold_path, schemas.GOLD), full.toPandas())
+    positions = {h: i for i, h in enumerate(range(500))}
+    changed = sorted(positions[round((r.open_time.timestamp() * 1000 - T0) / H)] for r in changes)
+    assert changed and changed[0] >= 300 - 168 and changed[-1] <= 300 + 20
+    assert 300 in changed

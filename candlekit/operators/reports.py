@@ -283,3 +283,25 @@ def price_ma_series(filtered_gold: DataFrame) -> DataFrame:
 def fair_price_trend(gold: DataFrame) -> DataFrame:
     """The fair-price series: gold's 20-row average."""
     return gold.select("symbol", "open_time", F.col("ma20").alias("fair_price"))
+
+
+def death_cross_outcomes(gold: DataFrame, horizons=schemas.HORIZONS) -> DataFrame:
+    """SELL outcomes per coin, the mirror of the BUY win rates: a SELL is a hit when the
+    close N candles later is below the close at the signal. Signals without both prices
+    are not evaluated and stay out of the denominator; an unchanged price is no hit."""
+    sells = gold.where(F.col("signal") == SELL)
+    aggs = [F.count(F.lit(1)).alias("n_signals")]
+    for n in horizons:
+        future = F.col(f"price_after_{n}h")
+        aggs += [
+            F.count_if(future.isNotNull() & F.col("close").isNotNull()).alias(f"n_evaluated_{n}h"),
+            F.count_if(future < F.col("close")).alias(f"n_hits_{n}h"),
+        ]
+    agg = sells.groupBy("symbol").agg(*aggs)
+    cols = ["symbol", "n_signals"]
+    for n in horizons:
+        cols += [
+            F.col(f"n_evaluated_{n}h"), F.col(f"n_hits_{n}h"),
+            rate_pct(F.col(f"n_hits_{n}h"), F.col(f"n_evaluated_{n}h")).alias(f"hit_rate_{n}h"),
+        ]
+    return agg.select(*cols)

@@ -107,3 +107,8 @@ def price_ma_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fair_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-candle average as the fair price of every symbol over time."""
     return reports.fair_price_trend(inputs.gold(spark, data_dir))
+
+
+def death_cross_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SELL-signal outcomes per coin: how often price fell 7, 24 and 168 candles later."""
+    return reports.death_cross_outcomes(inputs.gold(spark, data_dir))

@@ -149,3 +149,17 @@ PRICE_MA_SERIES_SQL = with_gold(f"SELECT symbol, open_time, close, ma7, ma20 FRO
 
 # The fair-price series.
 FAIR_PRICE_TREND_SQL = with_gold("SELECT symbol, open_time, ma20 AS fair_price FROM gold")
+
+# SELL outcomes per coin: a fall in price N candles later is a hit.
+DEATH_CROSS_OUTCOMES_SQL = with_gold(
+    "SELECT symbol, count(*) AS n_signals, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE price_after_{n}h IS NOT NULL AND close IS NOT NULL) AS n_evaluated_{n}h, "
+        f"count(*) FILTER (WHERE price_after_{n}h < close) AS n_hits_{n}h, "
+        f"100.0 * count(*) FILTER (WHERE price_after_{n}h < close) "
+        f"/ NULLIF(count(*) FILTER (WHERE price_after_{n}h IS NOT NULL AND close IS NOT NULL), 0) "
+        f"AS hit_rate_{n}h"
+        for n in (7, 24, 168)
+    )
+    + " FROM gold WHERE signal = 'SELL' GROUP BY symbol"
+)

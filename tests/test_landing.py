@@ -80,3 +80,20 @@ def test_gold_range_refresh_equals_rebuild(spark, tmp_path):
     changed = sorted(positions[round((r.open_time.timestamp() * 1000 - T0) / H)] for r in changes)
     assert changed and changed[0] >= 300 - 168 and changed[-1] <= 300 + 20
     assert 300 in changed
+
+
+def test_compaction_publishes_versions_without_removing_any(spark, tmp_path, data_root):
+    import os
+
+    from candlekit.plans import inputs
+    from candlekit.plans.warehouse import compact_bronze, current_version
+    from candlekit.sources import read_bronze
+
+    bronze = inputs.bronze(spark, f"{data_root}/odd")
+    root = str(tmp_path / "bronze")
+    first = compact_bronze(spark, bronze, root)
+    second = compact_bronze(spark, bronze, root)
+    assert current_version(spark, root) == second != first
+    assert os.path.isdir(first) and os.path.isdir(second)
+    got = sorted(map(tuple, read_bronze(spark, current_version(spark, root)).collect()), key=repr)
+    assert got == sorted(map(tuple, bronze.collect()), key=repr)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlekit import schemas
-from candlekit.functions import rate_pct, week_start
+from candlekit.functions import rate_pct, round_half_up, safe_divide, week_start
 from candlekit.operators.silver import tracked_symbols
 
 BUY = "BUY"
@@ -305,3 +305,55 @@ def death_cross_outcomes(gold: DataFrame, horizons=schemas.HORIZONS) -> DataFram
             rate_pct(F.col(f"n_hits_{n}h"), F.col(f"n_evaluated_{n}h")).alias(f"hit_rate_{n}h"),
         ]
     return agg.select(*cols)
+
+
+def signal_equity_curve(gold: DataFrame) -> DataFrame:
+    """Trades of the cross strategy per coin and the growth of one unit held through them.
+
+    A position opens on a BUY while flat and closes on the next SELL; further BUYs while
+    holding are ignored, and a position still open at the end of the series is not a
+    trade. ``equity`` is the running product of exit over entry close in entry order.
+
+    Only BUY and SELL rows take part, a small share of gold. The segment number (SELLs
+    before a row) comes from one window per symbol; the grouping by symbol and segment and
+    the second window reuse that symbol partitioning, so there is no further shuffle.
+    """
+    by_time = Window.partitionBy("symbol").orderBy("open_time")
+    is_buy = F.col("signal") == BUY
+    is_sell = F.col("signal") == SELL
+    signals = gold.where(F.col("signal").isin(BUY, SELL)).select(
+        "symbol", "open_time", "close", "signal",
+        F.coalesce(
+            F.sum(is_sell.cast("int")).over(by_time.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("segment"),
+    )
+    # Structs order by their first field, so these pick the earliest BUY and the SELL.
+    legs = signals.groupBy("symbol", "segment").agg(
+        F.min(F.when(is_buy, F.struct("open_time", "close"))).alias("entry"),
+        F.max(F.when(is_sell, F.struct("open_time", "close"))).alias("exit"),
+    ).where(F.col("entry").isNotNull() & F.col("exit").isNotNull())
+    trades = legs.select(
+        "symbol",
+        F.col("entry.open_time").alias("entry_time"),
+        F.col("entry.close").alias("entry_close"),
+        F.col("exit.open_time").alias("exit_time"),
+        F.col("exit.close").alias("exit_close"),
+    )
+    by_entry = Window.partitionBy("symbol").orderBy("entry_time")
+    growth = safe_divide(F.col("exit_close"), F.col("entry_close"))
+    held_hours = (
+        F.unix_micros("exit_time") - F.unix_micros("entry_time")
+    ).cast("double") / F.lit(3_600_000_000.0)
+    return trades.select(
+        "symbol",
+        F.row_number().over(by_entry).alias("trade_no"),
+        "entry_time", "entry_close", "exit_time", "exit_close",
+        held_hours.alias("hours_held"),
+        round_half_up(
+            safe_divide(F.col("exit_close") - F.col("entry_close"), F.col("entry_close")) * F.lit(100), 4
+        ).alias("trade_return_pct"),
+        F.product(growth).over(
+            by_entry.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ).alias("equity"),
+    )

@@ -112,3 +112,8 @@ def fair_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def death_cross_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """SELL-signal outcomes per coin: how often price fell 7, 24 and 168 candles later."""
     return reports.death_cross_outcomes(inputs.gold(spark, data_dir))
+
+
+def signal_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each BUY-to-next-SELL trade per coin with its return and the running equity."""
+    return reports.signal_equity_curve(inputs.gold(spark, data_dir))

@@ -163,3 +163,34 @@ DEATH_CROSS_OUTCOMES_SQL = with_gold(
     )
     + " FROM gold WHERE signal = 'SELL' GROUP BY symbol"
 )
+
+# Trades from each BUY taken while flat to the next SELL, with the running equity.
+SIGNAL_EQUITY_CURVE_SQL = with_gold(
+    """, sig AS (
+    SELECT symbol, open_time, close, signal,
+           count(*) FILTER (WHERE signal = 'SELL') OVER (
+               PARTITION BY symbol ORDER BY open_time
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS segment
+    FROM gold WHERE signal IN ('BUY', 'SELL')
+), legs AS (
+    SELECT symbol, segment,
+           min(open_time) FILTER (WHERE signal = 'BUY') AS entry_time,
+           min(open_time) FILTER (WHERE signal = 'SELL') AS exit_time
+    FROM sig GROUP BY symbol, segment
+), trades AS (
+    SELECT l.symbol, l.entry_time, b.close AS entry_close, l.exit_time, s.close AS exit_close
+    FROM legs l
+    JOIN sig b ON b.symbol IS NOT DISTINCT FROM l.symbol AND b.open_time = l.entry_time
+    JOIN sig s ON s.symbol IS NOT DISTINCT FROM l.symbol AND s.open_time = l.exit_time
+)
+SELECT symbol,
+       row_number() OVER (PARTITION BY symbol ORDER BY entry_time) AS trade_no,
+       entry_time, entry_close, exit_time, exit_close,
+       (epoch_us(exit_time) - epoch_us(entry_time)) / 3600000000.0 AS hours_held,
+       round(CASE WHEN entry_close = 0 THEN NULL
+                  ELSE (exit_close - entry_close) / entry_close END * 100, 4) AS trade_return_pct,
+       product(CASE WHEN entry_close = 0 THEN NULL ELSE exit_close / entry_close END) OVER (
+           PARTITION BY symbol ORDER BY entry_time
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+FROM trades"""
+)

@@ -175,3 +175,42 @@ def test_tick_candles_count_redeliveries_once(spark):
     assert (c.taker_buy_base, c.taker_buy_quote) == (2.0, 19.0)
     assert got[1].num_trades == 1 and got[1].taker_buy_base == 0.0
     assert _ms(c.close_time) == T0 + H - 1
+
+
+def test_signal_equity_curve_trades(spark):
+    from candlekit.operators.reports import signal_equity_curve
+
+    def at(h):
+        return _ts(T0 + h * H)
+
+    rows = [
+        ("AAAUSDT", at(0), 10.0, "SELL"),   # a SELL while flat opens nothing
+        ("AAAUSDT", at(1), 100.0, "BUY"),
+        ("AAAUSDT", at(2), 120.0, "BUY"),   # already holding: ignored
+        ("AAAUSDT", at(3), 130.0, "HOLD"),
+        ("AAAUSDT", at(4), 110.0, "SELL"),
+        ("AAAUSDT", at(5), 50.0, "BUY"),
+        ("AAAUSDT", at(6), 40.0, "SELL"),
+        ("AAAUSDT", at(7), 45.0, "SELL"),
+        ("AAAUSDT", at(8), None, "BUY"),    # unknown entry price
+        ("AAAUSDT", at(9), 60.0, "SELL"),
+        ("AAAUSDT", at(10), 70.0, "BUY"),   # still open at the end
+        ("BBBUSDT", at(0), 0.0, "BUY"),     # zero entry price
+        ("BBBUSDT", at(1), 5.0, "SELL"),
+        (None, at(0), 1.0, "BUY"),
+        (None, at(2), 2.0, "SELL"),
+    ]
+    gold = spark.createDataFrame(rows, "symbol string, open_time timestamp, close double, signal string")
+    got = signal_equity_curve(gold).orderBy(F.col("symbol").asc_nulls_first(), "trade_no").collect()
+    out = [
+        (r.symbol, r.trade_no, _ms(r.entry_time), r.entry_close, _ms(r.exit_time), r.exit_close,
+         r.hours_held, r.trade_return_pct, None if r.equity is None else round(r.equity, 12))
+        for r in got
+    ]
+    assert out == [
+        (None, 1, T0, 1.0, T0 + 2 * H, 2.0, 2.0, 100.0, 2.0),
+        ("AAAUSDT", 1, T0 + H, 100.0, T0 + 4 * H, 110.0, 3.0, 10.0, 1.1),
+        ("AAAUSDT", 2, T0 + 5 * H, 50.0, T0 + 6 * H, 40.0, 1.0, -20.0, 0.88),
+        ("AAAUSDT", 3, T0 + 8 * H, None, T0 + 9 * H, 60.0, 1.0, None, 0.88),
+        ("BBBUSDT", 1, T0, 0.0, T0 + H, 5.0, 1.0, None, None),
+    ]

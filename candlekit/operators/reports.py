@@ -357,3 +357,28 @@ def signal_equity_curve(gold: DataFrame) -> DataFrame:
             by_entry.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ).alias("equity"),
     )
+
+
+def cross_frequency_by_volatility(gold: DataFrame) -> DataFrame:
+    """Golden crosses per 1,000 candles per coin beside the coin's volatility, to see
+    whether the signal only fires in volatile markets.
+
+    Volatility is the sample deviation of the candle-to-candle percent change in close,
+    over consecutive candles of the series (a gap is not filled, as in gold's windows).
+    The previous close comes from a window on gold's own symbol partitioning, so the
+    grouping adds only a partial aggregate and one small shuffle.
+    """
+    prev_close = F.lag("close").over(Window.partitionBy("symbol").orderBy("open_time"))
+    change = safe_divide(F.col("close") - prev_close, prev_close) * F.lit(100.0)
+    rows = gold.select("symbol", "golden_cross", change.alias("_change_pct"))
+    agg = rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_candles"),
+        F.count_if(F.col("golden_cross")).alias("n_golden_crosses"),
+        F.stddev_samp("_change_pct").alias("volatility_pct"),
+    )
+    return agg.select(
+        "symbol", "n_candles", "n_golden_crosses",
+        F.try_divide(F.col("n_golden_crosses").cast("double") * F.lit(1000.0), F.col("n_candles").cast("double"))
+        .alias("crosses_per_1000"),
+        "volatility_pct",
+    )

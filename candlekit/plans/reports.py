@@ -117,3 +117,8 @@ def death_cross_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each BUY-to-next-SELL trade per coin with its return and the running equity."""
     return reports.signal_equity_curve(inputs.gold(spark, data_dir))
+
+
+def cross_frequency_by_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden crosses per 1,000 candles per coin beside its candle-to-candle volatility."""
+    return reports.cross_frequency_by_volatility(inputs.gold(spark, data_dir))

@@ -194,3 +194,17 @@ SELECT symbol,
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
 FROM trades"""
 )
+
+# Golden crosses per 1,000 candles per coin beside the deviation of its percent changes.
+CROSS_FREQUENCY_BY_VOLATILITY_SQL = with_gold(
+    """, changes AS (
+    SELECT symbol, golden_cross,
+           (close - lag(close) OVER (PARTITION BY symbol ORDER BY open_time))
+           / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY open_time), 0) * 100 AS change_pct
+    FROM gold
+)
+SELECT symbol, count(*) AS n_candles, count_if(golden_cross) AS n_golden_crosses,
+       1000.0 * count_if(golden_cross) / count(*) AS crosses_per_1000,
+       stddev_samp(change_pct) AS volatility_pct
+FROM changes GROUP BY symbol"""
+)

@@ -69,6 +69,9 @@ JOBS = {
     "fair_price_trend": (reports.fair_price_trend, reports_sql.FAIR_PRICE_TREND_SQL),
     "death_cross_outcomes": (reports.death_cross_outcomes, reports_sql.DEATH_CROSS_OUTCOMES_SQL),
     "signal_equity_curve": (reports.signal_equity_curve, reports_sql.SIGNAL_EQUITY_CURVE_SQL),
+    "cross_frequency_by_volatility": (
+        reports.cross_frequency_by_volatility, reports_sql.CROSS_FREQUENCY_BY_VOLATILITY_SQL
+    ),
     "dedup_trades": (ticks.dedup_trades, ticks_sql.DEDUP_TRADES_SQL),
     "hourly_candles_from_trades": (ticks.hourly_candles_from_trades, ticks_sql.HOURLY_CANDLES_FROM_TRADES_SQL),
     "late_trade_impact": (ticks.late_trade_impact, ticks_sql.LATE_TRADE_IMPACT_SQL),

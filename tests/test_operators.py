@@ -214,3 +214,21 @@ def test_signal_equity_curve_trades(spark):
         ("AAAUSDT", 3, T0 + 8 * H, None, T0 + 9 * H, 60.0, 1.0, None, 0.88),
         ("BBBUSDT", 1, T0, 0.0, T0 + H, 5.0, 1.0, None, None),
     ]
+
+
+def test_cross_frequency_by_volatility(spark):
+    from candlekit.operators.reports import cross_frequency_by_volatility
+
+    rows = [
+        ("AAAUSDT", _ts(T0), 100.0, False),
+        ("AAAUSDT", _ts(T0 + H), 110.0, True),
+        ("AAAUSDT", _ts(T0 + 3 * H), 99.0, None),  # after a gap: still the next candle
+        ("BBBUSDT", _ts(T0), 5.0, False),          # one candle: no change to measure
+    ]
+    gold = spark.createDataFrame(rows, "symbol string, open_time timestamp, close double, golden_cross boolean")
+    got = {r.symbol: r for r in cross_frequency_by_volatility(gold).collect()}
+    a, b = got["AAAUSDT"], got["BBBUSDT"]
+    assert (a.n_candles, a.n_golden_crosses) == (3, 1)
+    assert abs(a.crosses_per_1000 - 1000.0 / 3) < 1e-9
+    assert abs(a.volatility_pct - 200 ** 0.5) < 1e-9  # changes +10 % and -10 %
+    assert (b.n_candles, b.n_golden_crosses, b.crosses_per_1000, b.volatility_pct) == (1, 0, 0.0, None)

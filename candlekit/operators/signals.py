@@ -1,9 +1,14 @@
 """Gold: moving averages, rolling z-score, crossover signals and forward returns.
 
 Every window is one symbol's series ordered by open time and counts rows, not hours, so
-gaps are not filled. All window expressions share one partitioning and ordering, so the
-whole gold model costs one exchange and one sort; rounding happens last, because the
-crossover tests compare the unrounded averages.
+gaps are not filled. All window expressions share one partitioning and ordering; rounding
+happens last, because the crossover tests compare the unrounded averages.
+
+The gold model does not put a whole series in one task: each series is cut into chunks of
+``CHUNK_ROWS`` consecutive rows, and every chunk also receives the neighbouring rows its
+windows can reach (``SLOW`` before, the longest horizon after). Work then spreads over
+rows, not symbols, so a few symbols, or one symbol holding much of the data, still use the
+whole cluster, and every row's result is the same as over the whole series.
 """
 
 from __future__ import annotations
@@ -16,14 +21,61 @@ from candlekit.functions import round_half_up, safe_divide
 
 FAST = 7
 SLOW = 20
+CHUNK_ROWS = 4096
 
+SERIES_KEYS = ("symbol",)
+CHUNK_KEYS = ("symbol", "_chunk")
 
-def series_window(key: str = "symbol", order: str = "open_time"):
-    return Window.partitionBy(key).orderBy(order)
 
+def series_window(keys=SERIES_KEYS, order: str = "open_time"):
+    return Window.partitionBy(*keys).orderBy(order)
 
-def _trailing(n: int, key: str = "symbol"):
-    return series_window(key).rowsBetween(-(n - 1), 0)
+
+def _trailing(n: int, keys=SERIES_KEYS):
+    return series_window(keys).rowsBetween(-(n - 1), 0)
+
+
+def series_chunks(df: DataFrame, back: int, ahead: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each row tagged with its chunk (``_chunk``) of ``chunk_rows`` consecutive rows of its
+    symbol's series, plus halo copies: the last ``back`` rows of a chunk also go to the next
+    chunk and the first ``ahead`` rows to the previous one. ``_core`` marks a row's own copy.
+
+    Positions come without a window over a whole series: rows are numbered within each
+    symbol and month, and each month's offset is the running count of the symbol's earlier
+    months, taken from a table of one row per symbol and month (joined back, and broadcast
+    by adaptive execution only when its measured size allows). A month holds at most one
+    row per hour, so numbering within it stays small even for the largest series.
+    """
+    if chunk_rows < max(back, ahead, 1):
+        raise ValueError("chunk_rows must cover the halo on either side")
+    keyed = df.withColumn("_month", F.date_trunc("month", "open_time"))
+    numbered = keyed.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("symbol", "_month").orderBy("open_time"))
+    )
+    # Counted with a map-side partial count over the key columns only.
+    counts = keyed.groupBy("symbol", "_month").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("symbol").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("symbol").alias("_o_symbol"),
+        F.col("_month").alias("_o_month"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    placed = numbered.join(
+        offsets,
+        F.col("symbol").eqNullSafe(F.col("_o_symbol")) & (F.col("_month") == F.col("_o_month")),
+    )
+    pos = F.col("_offset") + F.col("_rn") - F.lit(1)
+    own = F.floor(pos / F.lit(chunk_rows)).cast("bigint")
+    rank = pos - own * F.lit(chunk_rows)
+    targets = F.array_compact(F.array(
+        F.when((rank < F.lit(ahead)) & (own > 0), own - 1),
+        own,
+        F.when(rank >= F.lit(chunk_rows - back), own + 1),
+    ))
+    cols = [c for c in df.columns]
+    return placed.select(*cols, own.alias("_own"), F.explode(targets).alias("_chunk")).select(
+        *cols, "_chunk", (F.col("_chunk") == F.col("_own")).alias("_core")
+    )
 
 
 # Closes carry at most eight decimal places, so the crossover tests compare sums of closes
@@ -36,10 +88,10 @@ def _scaled_close():
     return F.round(F.col("close") * F.lit(float(PRICE_SCALE))).cast("bigint")
 
 
-def _mean_parts(n: int, name: str) -> list:
+def _mean_parts(n: int, name: str, keys=SERIES_KEYS) -> list:
     """Exact sum (as DECIMAL(38,0)) and count of scaled non-NULL closes over the trailing
     ``n`` rows."""
-    frame = _trailing(n)
+    frame = _trailing(n, keys)
     return [
         F.sum("_scaled").over(frame).cast("decimal(38,0)").alias(f"_sum_{name}"),
         F.count("_scaled").over(frame).cast("decimal(38,0)").alias(f"_cnt_{name}"),
@@ -60,19 +112,21 @@ def with_indicators(
     slow: int = SLOW,
     horizons=schemas.HORIZONS,
     zscore: bool = True,
+    keys=SERIES_KEYS,
 ) -> DataFrame:
     """Add unrounded ``_ma_fast``, ``_ma_slow``, ``_sd_slow``, ``price_after_Nh``, the exact
     sums and counts of both averages and, from a second window pass over the same
-    ordering, their previous values. Both passes share one partitioning and ordering."""
-    w = series_window()
+    ordering, their previous values. Both passes share one partitioning (``keys``) and
+    ordering."""
+    w = series_window(keys)
     cols = [
-        F.avg("close").over(_trailing(fast)).alias("_ma_fast"),
-        F.avg("close").over(_trailing(slow)).alias("_ma_slow"),
-        *_mean_parts(fast, "fast"),
-        *_mean_parts(slow, "slow"),
+        F.avg("close").over(_trailing(fast, keys)).alias("_ma_fast"),
+        F.avg("close").over(_trailing(slow, keys)).alias("_ma_slow"),
+        *_mean_parts(fast, "fast", keys),
+        *_mean_parts(slow, "slow", keys),
     ]
     if zscore:
-        cols.append(F.stddev_samp("close").over(_trailing(slow)).alias("_sd_slow"))
+        cols.append(F.stddev_samp("close").over(_trailing(slow, keys)).alias("_sd_slow"))
     cols += [F.lead("close", n).over(w).alias(f"price_after_{n}h") for n in horizons]
     first = df.withColumn("_scaled", _scaled_close()).select("*", *cols)
     return first.select(
@@ -117,12 +171,18 @@ def _is_profit(n: int):
     return F.col(f"price_after_{n}h") > F.col("close")
 
 
-def gold_trading_signal(silver: DataFrame) -> DataFrame:
-    """The gold model: one row per silver row, 23 columns."""
+def gold_trading_signal(silver: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The gold model: one row per silver row, 23 columns, computed over series chunks.
+
+    A row's windows reach the ``SLOW`` rows before it (the previous row's slow average) and
+    the longest horizon after it, which is exactly the halo each chunk receives; only each
+    row's own copy is kept.
+    """
     base = silver.select(
         "open_time", "close_time", "symbol", "open", "high", "low", "close", "volume"
     )
-    ind = with_indicators(base)
+    chunks = series_chunks(base, back=SLOW, ahead=max(schemas.HORIZONS), chunk_rows=chunk_rows)
+    ind = with_indicators(chunks, keys=CHUNK_KEYS).where(F.col("_core"))
     return ind.select(
         "open_time", "close_time", "symbol", "open", "high", "low", "close", "volume",
         round_half_up(F.col("_ma_fast"), 6).alias("ma7"),

@@ -199,20 +199,24 @@ def gold_trading_signal(silver: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
 
 def moving_averages(silver: DataFrame) -> DataFrame:
     """Fast (7) and slow (20) simple moving averages of close, rounded to 6 places."""
-    return silver.select(
+    chunks = series_chunks(silver.select("symbol", "open_time", "close"), back=SLOW, ahead=0)
+    return chunks.select(
         "symbol", "open_time", "close",
-        round_half_up(F.avg("close").over(_trailing(FAST)), 6).alias("ma7"),
-        round_half_up(F.avg("close").over(_trailing(SLOW)), 6).alias("ma20"),
-    )
+        round_half_up(F.avg("close").over(_trailing(FAST, CHUNK_KEYS)), 6).alias("ma7"),
+        round_half_up(F.avg("close").over(_trailing(SLOW, CHUNK_KEYS)), 6).alias("ma20"),
+        "_core",
+    ).where(F.col("_core")).drop("_core")
 
 
 def rolling_zscore(silver: DataFrame) -> DataFrame:
     """Rolling 20-row sample deviation (unrounded) and z-score (4 places) of close."""
-    staged = silver.select(
+    chunks = series_chunks(silver.select("symbol", "open_time", "close"), back=SLOW, ahead=0)
+    staged = chunks.select(
         "symbol", "open_time", "close",
-        F.avg("close").over(_trailing(SLOW)).alias("_ma_slow"),
-        F.stddev_samp("close").over(_trailing(SLOW)).alias("_sd_slow"),
-    )
+        F.avg("close").over(_trailing(SLOW, CHUNK_KEYS)).alias("_ma_slow"),
+        F.stddev_samp("close").over(_trailing(SLOW, CHUNK_KEYS)).alias("_sd_slow"),
+        "_core",
+    ).where(F.col("_core"))
     return staged.select(
         "symbol", "open_time", "close", F.col("_sd_slow").alias("sd20"),
         _zscore().alias("z_score"),
@@ -221,9 +225,8 @@ def rolling_zscore(silver: DataFrame) -> DataFrame:
 
 def cross_signals(silver: DataFrame) -> DataFrame:
     """Golden and death crosses of the 7- and 20-row averages and the resulting signal."""
-    ind = with_indicators(
-        silver.select("symbol", "open_time", "close"), horizons=(), zscore=False
-    )
+    chunks = series_chunks(silver.select("symbol", "open_time", "close"), back=SLOW, ahead=0)
+    ind = with_indicators(chunks, horizons=(), zscore=False, keys=CHUNK_KEYS).where(F.col("_core"))
     return ind.select(
         "symbol", "open_time",
         round_half_up(F.col("_ma_fast"), 6).alias("ma7"),
@@ -236,11 +239,15 @@ def cross_signals(silver: DataFrame) -> DataFrame:
 
 def forward_returns(silver: DataFrame, horizons=schemas.HORIZONS) -> DataFrame:
     """Close N rows later, percent return to it (4 places) and whether price rose."""
-    w = series_window()
-    staged = silver.select(
+    w = series_window(CHUNK_KEYS)
+    chunks = series_chunks(
+        silver.select("symbol", "open_time", "close"), back=0, ahead=max(horizons, default=0)
+    )
+    staged = chunks.select(
         "symbol", "open_time", "close",
         *[F.lead("close", n).over(w).alias(f"price_after_{n}h") for n in horizons],
-    )
+        "_core",
+    ).where(F.col("_core"))
     return staged.select(
         "symbol", "open_time", "close",
         *[F.col(f"price_after_{n}h") for n in horizons],
@@ -259,15 +266,18 @@ def ma_window_sweep(
     """BUY win rates after ``horizon`` rows per symbol for every (fast, slow) pair.
 
     All averages, their previous values and the forward close come from windows sharing one
-    partitioning and ordering (one exchange, one sort). Each symbol is then aggregated once
+    partitioning and ordering, over series chunks padded by the longest mean behind and the
+    horizon ahead. Each symbol is then aggregated once
     with conditional counts for every pair, and only the aggregated rows are unpivoted.
     """
-    w = series_window()
+    w = series_window(CHUNK_KEYS)
     lengths = sorted(set(fasts) | set(slows))
-    staged = silver.select("symbol", "open_time", "close").withColumn("_scaled", _scaled_close())
+    staged = series_chunks(
+        silver.select("symbol", "open_time", "close"), back=max(lengths), ahead=horizon
+    ).withColumn("_scaled", _scaled_close())
     staged = staged.select(
         "*",
-        *[c for n in lengths for c in _mean_parts(n, str(n))],
+        *[c for n in lengths for c in _mean_parts(n, str(n), CHUNK_KEYS)],
         F.lead("close", horizon).over(w).alias("_future"),
     )
     staged = staged.select(
@@ -277,7 +287,7 @@ def ma_window_sweep(
             for part in ("sum", "cnt")
             for n in lengths
         ],
-    )
+    ).where(F.col("_core"))
     rose = F.col("_future") > F.col("close")
     aggs = []
     pairs = [(f, s) for f in fasts for s in slows]

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekit.llm import exact_dedup, html_text, language, licenses, packing, quality, simhash, toxicity
+from candlekit.llm import (
+    decontamination, exact_dedup, html_text, language, licenses, packing, quality, simhash,
+    substrings, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +77,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose fingerprints of 4-word runs differ in at most 4 bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), words=4, radius=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of 13 words that an earlier one has."""
+    cut = substrings.repeated_spans(_table(spark, folder, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least four fifths of a test item in runs of 5 words or more."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

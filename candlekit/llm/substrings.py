@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from candlekit.llm.runs import grouped
 from candlekit.llm.text_arrays import chains, find_words, slices, text_bytes, whole_runs
 
-BATCH_BYTES = 16 << 20  # text searched at once
+BATCH_BYTES = 6 << 20  # text searched at once
 BUCKET_BYTES = 16 << 20  # text whose edges make a bucket, about
 LEAST_BUCKETS = 256
 LOCAL = -1  # bucket of edges that need no further search
-FLUSHED = 1 << 21  # edges sent back at once
+FLUSHED = 1 << 20  # edges sent back at once
 
 EDGES = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("base", pa.int64())])
 FOUND = pa.schema([("doc", pa.int64()), ("hashes", pa.binary())])

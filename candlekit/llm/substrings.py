@@ -26,11 +26,11 @@ from candlekit.llm.text_arrays import chains, find_words, slices, text_bytes, wh
 BATCH_BYTES = 6 << 20  # text searched at once
 BUCKET_BYTES = 16 << 20  # text whose edges make a bucket, about
 LEAST_BUCKETS = 256
-LOCAL = -1  # bucket of edges that need no further search
-FLUSHED = 1 << 20  # edges sent back at once
+NONE = np.zeros(0, dtype=np.int64)
+FLUSHED = 1 << 20  # edges sent back at once, about
 
 EDGES = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("base", pa.int64())])
-FOUND = pa.schema([("doc", pa.int64()), ("hashes", pa.binary())])
+EDGES_DDL = "bucket int, hashes binary, docs binary, base bigint"
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -53,13 +53,30 @@ def split_owners(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes[new], docs[new], hashes[later], docs[later]
 
 
-def by_document(hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(document, its edges) for each document, each edge once."""
-    order = np.lexsort((hashes, docs))
-    hashes, docs = hashes[order], docs[order]
-    cuts = np.flatnonzero(docs[1:] != docs[:-1]) + 1
-    for own, doc in zip(np.split(hashes, cuts), docs[np.concatenate(([0], cuts))], strict=True):
-        yield int(doc), np.unique(own).tobytes()
+def blocks(bucket: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    """A row for each run of equal ``bucket``, with the edges of that run."""
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]))
+    rows = [
+        (int(bucket[a]), planes(hashes[a:b]), planes(docs[a:b] - docs[a:b].min()), int(docs[a:b].min()))
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+    ]
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), EDGES, strict=True)], schema=EDGES)
+
+
+def from_blocks(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The (hashes, docs) of all rows."""
+    hashes, docs, base = (rows.column(c).to_pylist() for c in ("hashes", "docs", "base"))
+    return (
+        np.concatenate([from_planes(h) for h in hashes]),
+        np.concatenate([from_planes(d).view("<i8") + b for d, b in zip(docs, base, strict=True)]),
+    )
+
+
+def to_documents(hashes: np.ndarray, docs: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Edges as blocks for groups of documents."""
+    group = docs % groups
+    order = np.lexsort((hashes, docs, group))
+    return blocks(group[order], hashes[order], docs[order])
 
 
 def repeated_spans(
@@ -76,6 +93,7 @@ def repeated_spans(
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(size // BUCKET_BYTES, LEAST_BUCKETS - 1).bit_length()
+    groups = (1 << bits) + 1  # odd, so that ids with a common factor of two spread as well
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,57 +103,49 @@ def repeated_spans(
                 inside = whole_runs(words.first, window)
                 own = part.column(0).to_numpy()[words.texts()[: len(hashes)][inside]]
                 first, owners, later, owned = split_owners(hashes[inside], own)
-                if not len(first):
-                    continue
-                bucket = (first >> np.uint64(64 - bits)).astype(np.int32)
-                cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(first)]))
-                base = int(owners.min())
-                rows = [
-                    (int(bucket[a]), planes(first[a:b]), planes(owners[a:b] - base), base)
-                    for a, b in zip(cuts[:-1], cuts[1:], strict=True)
-                ]
-                if len(later):
-                    rows += [(LOCAL - doc % (1 << bits), h, None, doc) for doc, h in by_document(later, owned)]
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), EDGES, strict=True)], schema=EDGES)
+                if len(first):
+                    yield blocks((first >> np.uint64(64 - bits)).astype(np.int64), first, owners)
+                if len(later):  # known already: only passes through
+                    known = to_documents(later, owned, groups)
+                    yield known.set_column(0, EDGES[0], pa.array(-1 - known.column(0).to_numpy()))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
-            rows = list(zip(*by_document(*map(np.concatenate, zip(*waiting, strict=True))), strict=True))
+            found = to_documents(*map(np.concatenate, zip(*waiting, strict=True)), groups)
             waiting.clear()
-            return pa.record_batch([pa.array(c, f.type) for c, f in zip(rows, FOUND, strict=True)], schema=FOUND)
+            return found
 
         for group in grouped(batches, ["bucket"]):
-            if group.column("bucket")[0].as_py() <= LOCAL:
-                yield from group.select(["base", "hashes"]).rename_columns(["doc", "hashes"]).combine_chunks().to_batches()
-                continue
-            hashes = np.concatenate([from_planes(h) for h in group.column("hashes").to_pylist()])
-            owners = np.concatenate([
-                from_planes(d).view("<i8") + base
-                for d, base in zip(group.column("docs").to_pylist(), group.column("base").to_pylist(), strict=True)
-            ])
-            later = split_owners(hashes, owners)[2:]
-            if len(later[0]):
-                waiting.append(later)
+            hashes, owners = from_blocks(group)
+            if group.column("bucket")[0].as_py() >= 0:
+                hashes, owners = split_owners(hashes, owners)[2:]
+            if len(hashes):
+                waiting.append((hashes, owners))
             if sum(len(h) for h, _ in waiting) >= FLUSHED:
                 yield flush()
         if waiting:
             yield flush()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc, found = None, []
+        group, found, hashes, owners = None, [], None, None
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                columns = (part.column(c).to_pylist() for c in ("doc", "hashes"))
-                for own, hashes, value in zip(*columns, part.column("text").cast(pa.binary()), strict=True):
-                    if own != doc:
-                        doc, found = own, []
-                    if hashes is not None:
-                        found.append(np.frombuffer(hashes, dtype="<u8"))
+                texts = part.column("text").cast(pa.binary())
+                for i, (own, doc) in enumerate(zip(part.column("bucket").to_pylist(), part.column("doc").to_pylist(), strict=True)):
+                    if own != group:
+                        group, found, hashes = own, [], None
+                    if not texts[i].is_valid:
+                        found.append(part.slice(i, 1))
                         continue
-                    rows.append((own, *_without(value.as_py() or b"", found if own is not None else [], window)))
+                    if hashes is None:
+                        hashes, owners = from_blocks(pa.Table.from_batches(found)) if found else (NONE, NONE)
+                        order = np.argsort(owners, kind="stable")
+                        hashes, owners, found = hashes[order], owners[order], []
+                    a, b = np.searchsorted(owners, [doc, doc + 1]) if doc is not None else (0, 0)
+                    rows.append((doc, *_without(texts[i].as_py(), hashes[a:b], window)))
                 if rows:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), result, strict=True)], schema=result)
 
@@ -144,30 +154,27 @@ def repeated_spans(
         (key, pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", span), ("text", pa.string()),
     ])
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    dealt = rows.where("doc is not null").mapInArrow(edges, "bucket int, hashes binary, docs binary, base bigint")
     found = (
-        dealt.repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(repeated, "doc bigint, hashes binary")
-    )
-    both = rows.select("doc", F.lit(None).cast("binary").alias("hashes"), "text").union(
-        found.select("doc", "hashes", F.lit(None).cast("string"))
+        rows.where("doc is not null").mapInArrow(edges, EDGES_DDL)
+        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, EDGES_DDL)
     )
-    # A document's edges come before its text; documents without a key are spread out.
-    spread = F.coalesce(F.col("doc"), F.xxhash64("text"))
+    group = F.pmod(F.coalesce(F.col("doc"), F.xxhash64("text")), F.lit(groups)).cast("int")
+    both = rows.select(group.alias("bucket"), "doc", "text").unionByName(found, allowMissingColumns=True)
+    # The edges of a group of documents come before its texts.
     return (
-        both.repartition(spread).sortWithinPartitions("doc", F.col("hashes").isNull())
+        both.repartition("bucket").sortWithinPartitions("bucket", F.col("text").isNotNull())
         .mapInArrow(cut, f"`{key}` bigint, n_words bigint, n_removed bigint, spans array<struct<start:int,stop:int>>, text string")
     )
 
 
-def _without(text: bytes, found: list[np.ndarray], window: int) -> tuple[int, int, list, bytes]:
+def _without(text: bytes, found: np.ndarray, window: int) -> tuple[int, int, list, bytes]:
     """(words, removed words, removed spans, what stays) of one text."""
     words = text.split()
-    if not found or len(words) < window:
+    if not len(found) or len(words) < window:
         return len(words), 0, [], b" ".join(words).decode()
     data = np.frombuffer(text, dtype=np.uint8)
     hashes = chains(find_words(data, np.array([0, len(data)])).hashes, window)
-    starts = np.flatnonzero(np.isin(hashes, np.concatenate(found)))
+    starts = np.flatnonzero(np.isin(hashes, found))
     depth = np.zeros(len(words) + 1, dtype=np.int64)
     depth[starts] += 1
     depth[starts + window] -= 1

@@ -16,7 +16,9 @@ BASE_PHRASES = {
 #: Every keyword below contains one of these; texts without any are not searched further.
 ROOTS = (
     "licen", "public domain", "creative commons", "cc by", "cc0", "copyright", "copyleft",
-    "permission", "redistribution", "warranty", "all rights",
+    "permission", "redistribution", "warranty", "all rights", "same terms as", "openrail",
+    "open source agreement", "non commercial use", "cecill", "no attribution", "w3c software",
+    "datenlizenz",
 )
 
 SIGNATURES = r"""
@@ -187,7 +189,7 @@ prosperity | prosperity public license | prosperity public license( 3 0 0)?
 parity | parity public license | parity public license( 7 0 0)?
 unlicense | released into the public domain | this is free and unencumbered software released into the public domain
 unlicense | unlicense | (the |license )?unlicense
-wtfpl | what the fuck you want to public license | do what the fuck you want to public license( version 2)?
+wtfpl | do what the fuck you want to public license | do what the fuck you want to public license( version 2)?
 beerware | beer ware license | (the )?beer ware license( revision 42)?
 psf-2.0 | python software foundation license | python software foundation license( agreement)?( version 2)?
 python-2.0 | python license | (the )?python license( 2 0)?

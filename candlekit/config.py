@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,12 +50,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, never reused folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/candlekit-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

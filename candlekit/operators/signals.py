@@ -4,11 +4,8 @@ Every window is one symbol's series ordered by open time and counts rows, not ho
 gaps are not filled. All window expressions share one partitioning and ordering; rounding
 happens last, because the crossover tests compare the unrounded averages.
 
-The gold model does not put a whole series in one task: each series is cut into chunks of
-``CHUNK_ROWS`` consecutive rows, and every chunk also receives the neighbouring rows its
-windows can reach (``SLOW`` before, the longest horizon after). Work then spreads over
-rows, not symbols, so a few symbols, or one symbol holding much of the data, still use the
-whole cluster, and every row's result is the same as over the whole series.
+A series holds at most one candle an hour (8,760 a year), so it fits a task however large the
+table is; the table grows with the number of symbols.
 """
 
 from __future__ import annotations
@@ -21,80 +18,33 @@ from candlekit.functions import round_half_up, safe_divide
 
 FAST = 7
 SLOW = 20
-CHUNK_ROWS = 4096
 
-SERIES_KEYS = ("symbol",)
-CHUNK_KEYS = ("symbol", "_chunk")
 
+def series_window():
+    return Window.partitionBy("symbol").orderBy("open_time")
 
-def series_window(keys=SERIES_KEYS, order: str = "open_time"):
-    return Window.partitionBy(*keys).orderBy(order)
 
+def _trailing(n: int):
+    return series_window().rowsBetween(-(n - 1), 0)
 
-def _trailing(n: int, keys=SERIES_KEYS):
-    return series_window(keys).rowsBetween(-(n - 1), 0)
 
+# The crossover tests compare averages exactly, as sums of decimal closes: avg_a > avg_b
+# exactly when sum_a * n_b > sum_b * n_a. Equal averages (a flat stretch) then compare equal,
+# where doubles would differ by noise. Closes keep 18 decimal places, and the closes of one
+# frame may sum to just under 10**16.
+EXACT_CLOSE, EXACT_SUM, EXACT_COUNT = "decimal(38,18)", "decimal(34,18)", "decimal(3,0)"
 
-def series_chunks(df: DataFrame, back: int, ahead: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Each row tagged with its chunk (``_chunk``) of ``chunk_rows`` consecutive rows of its
-    symbol's series, plus halo copies: the last ``back`` rows of a chunk also go to the next
-    chunk and the first ``ahead`` rows to the previous one. ``_core`` marks a row's own copy.
-
-    Positions come without a window over a whole series: rows are numbered within each
-    symbol and month, and each month's offset is the running count of the symbol's earlier
-    months, taken from a table of one row per symbol and month (joined back, and broadcast
-    by adaptive execution only when its measured size allows). A month holds at most one
-    row per hour, so numbering within it stays small even for the largest series.
-    """
-    if chunk_rows < max(back, ahead, 1):
-        raise ValueError("chunk_rows must cover the halo on either side")
-    keyed = df.withColumn("_month", F.date_trunc("month", "open_time"))
-    numbered = keyed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("symbol", "_month").orderBy("open_time"))
-    )
-    # Counted with a map-side partial count over the key columns only.
-    counts = keyed.groupBy("symbol", "_month").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("symbol").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("symbol").alias("_o_symbol"),
-        F.col("_month").alias("_o_month"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    placed = numbered.join(
-        offsets,
-        F.col("symbol").eqNullSafe(F.col("_o_symbol")) & (F.col("_month") == F.col("_o_month")),
-    )
-    pos = F.col("_offset") + F.col("_rn") - F.lit(1)
-    own = F.floor(pos / F.lit(chunk_rows)).cast("bigint")
-    rank = pos - own * F.lit(chunk_rows)
-    targets = F.array_compact(F.array(
-        F.when((rank < F.lit(ahead)) & (own > 0), own - 1),
-        own,
-        F.when(rank >= F.lit(chunk_rows - back), own + 1),
-    ))
-    cols = [c for c in df.columns]
-    return placed.select(*cols, own.alias("_own"), F.explode(targets).alias("_chunk")).select(
-        *cols, "_chunk", (F.col("_chunk") == F.col("_own")).alias("_core")
-    )
-
-
-# Closes carry at most eight decimal places, so the crossover tests compare sums of closes
-# scaled by 1e8 as exact integers: avg_a > avg_b exactly when sum_a * n_b > sum_b * n_a.
-# Equal averages (a flat stretch) then compare equal, where doubles would differ by noise.
-PRICE_SCALE = 100_000_000
 
+def _exact_close() -> Column:
+    return F.col("close").cast(EXACT_CLOSE)
 
-def _scaled_close():
-    return F.round(F.col("close") * F.lit(float(PRICE_SCALE))).cast("bigint")
 
-
-def _mean_parts(n: int, name: str, keys=SERIES_KEYS) -> list:
-    """Exact sum (as DECIMAL(38,0)) and count of scaled non-NULL closes over the trailing
-    ``n`` rows."""
-    frame = _trailing(n, keys)
+def _mean_parts(n: int, name: str) -> list:
+    """Exact sum and count of the non-NULL closes over the trailing ``n`` rows."""
+    frame = _trailing(n)
     return [
-        F.sum("_scaled").over(frame).cast("decimal(38,0)").alias(f"_sum_{name}"),
-        F.count("_scaled").over(frame).cast("decimal(38,0)").alias(f"_cnt_{name}"),
+        F.sum("_exact").over(frame).cast(EXACT_SUM).alias(f"_sum_{name}"),
+        F.count("_exact").over(frame).cast(EXACT_COUNT).alias(f"_cnt_{name}"),
     ]
 
 
@@ -112,23 +62,21 @@ def with_indicators(
     slow: int = SLOW,
     horizons=schemas.HORIZONS,
     zscore: bool = True,
-    keys=SERIES_KEYS,
 ) -> DataFrame:
     """Add unrounded ``_ma_fast``, ``_ma_slow``, ``_sd_slow``, ``price_after_Nh``, the exact
     sums and counts of both averages and, from a second window pass over the same
-    ordering, their previous values. Both passes share one partitioning (``keys``) and
-    ordering."""
-    w = series_window(keys)
+    ordering, their previous values. Both passes share one partitioning and ordering."""
+    w = series_window()
     cols = [
-        F.avg("close").over(_trailing(fast, keys)).alias("_ma_fast"),
-        F.avg("close").over(_trailing(slow, keys)).alias("_ma_slow"),
-        *_mean_parts(fast, "fast", keys),
-        *_mean_parts(slow, "slow", keys),
+        F.avg("close").over(_trailing(fast)).alias("_ma_fast"),
+        F.avg("close").over(_trailing(slow)).alias("_ma_slow"),
+        *_mean_parts(fast, "fast"),
+        *_mean_parts(slow, "slow"),
     ]
     if zscore:
-        cols.append(F.stddev_samp("close").over(_trailing(slow, keys)).alias("_sd_slow"))
+        cols.append(F.stddev_samp("close").over(_trailing(slow)).alias("_sd_slow"))
     cols += [F.lead("close", n).over(w).alias(f"price_after_{n}h") for n in horizons]
-    first = df.withColumn("_scaled", _scaled_close()).select("*", *cols)
+    first = df.withColumn("_exact", _exact_close()).select("*", *cols)
     return first.select(
         "*",
         *[
@@ -171,18 +119,12 @@ def _is_profit(n: int):
     return F.col(f"price_after_{n}h") > F.col("close")
 
 
-def gold_trading_signal(silver: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """The gold model: one row per silver row, 23 columns, computed over series chunks.
-
-    A row's windows reach the ``SLOW`` rows before it (the previous row's slow average) and
-    the longest horizon after it, which is exactly the halo each chunk receives; only each
-    row's own copy is kept.
-    """
+def gold_trading_signal(silver: DataFrame) -> DataFrame:
+    """The gold model: one row per silver row, 23 columns."""
     base = silver.select(
         "open_time", "close_time", "symbol", "open", "high", "low", "close", "volume"
     )
-    chunks = series_chunks(base, back=SLOW, ahead=max(schemas.HORIZONS), chunk_rows=chunk_rows)
-    ind = with_indicators(chunks, keys=CHUNK_KEYS).where(F.col("_core"))
+    ind = with_indicators(base)
     return ind.select(
         "open_time", "close_time", "symbol", "open", "high", "low", "close", "volume",
         round_half_up(F.col("_ma_fast"), 6).alias("ma7"),
@@ -199,24 +141,20 @@ def gold_trading_signal(silver: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
 
 def moving_averages(silver: DataFrame) -> DataFrame:
     """Fast (7) and slow (20) simple moving averages of close, rounded to 6 places."""
-    chunks = series_chunks(silver.select("symbol", "open_time", "close"), back=SLOW, ahead=0)
-    return chunks.select(
+    return silver.select(
         "symbol", "open_time", "close",
-        round_half_up(F.avg("close").over(_trailing(FAST, CHUNK_KEYS)), 6).alias("ma7"),
-        round_half_up(F.avg("close").over(_trailing(SLOW, CHUNK_KEYS)), 6).alias("ma20"),
-        "_core",
-    ).where(F.col("_core")).drop("_core")
+        round_half_up(F.avg("close").over(_trailing(FAST)), 6).alias("ma7"),
+        round_half_up(F.avg("close").over(_trailing(SLOW)), 6).alias("ma20"),
+    )
 
 
 def rolling_zscore(silver: DataFrame) -> DataFrame:
     """Rolling 20-row sample deviation (unrounded) and z-score (4 places) of close."""
-    chunks = series_chunks(silver.select("symbol", "open_time", "close"), back=SLOW, ahead=0)
-    staged = chunks.select(
+    staged = silver.select(
         "symbol", "open_time", "close",
-        F.avg("close").over(_trailing(SLOW, CHUNK_KEYS)).alias("_ma_slow"),
-        F.stddev_samp("close").over(_trailing(SLOW, CHUNK_KEYS)).alias("_sd_slow"),
-        "_core",
-    ).where(F.col("_core"))
+        F.avg("close").over(_trailing(SLOW)).alias("_ma_slow"),
+        F.stddev_samp("close").over(_trailing(SLOW)).alias("_sd_slow"),
+    )
     return staged.select(
         "symbol", "open_time", "close", F.col("_sd_slow").alias("sd20"),
         _zscore().alias("z_score"),
@@ -225,8 +163,8 @@ def rolling_zscore(silver: DataFrame) -> DataFrame:
 
 def cross_signals(silver: DataFrame) -> DataFrame:
     """Golden and death crosses of the 7- and 20-row averages and the resulting signal."""
-    chunks = series_chunks(silver.select("symbol", "open_time", "close"), back=SLOW, ahead=0)
-    ind = with_indicators(chunks, horizons=(), zscore=False, keys=CHUNK_KEYS).where(F.col("_core"))
+    series = silver.select("symbol", "open_time", "close")
+    ind = with_indicators(series, horizons=(), zscore=False)
     return ind.select(
         "symbol", "open_time",
         round_half_up(F.col("_ma_fast"), 6).alias("ma7"),
@@ -239,15 +177,11 @@ def cross_signals(silver: DataFrame) -> DataFrame:
 
 def forward_returns(silver: DataFrame, horizons=schemas.HORIZONS) -> DataFrame:
     """Close N rows later, percent return to it (4 places) and whether price rose."""
-    w = series_window(CHUNK_KEYS)
-    chunks = series_chunks(
-        silver.select("symbol", "open_time", "close"), back=0, ahead=max(horizons, default=0)
-    )
-    staged = chunks.select(
+    w = series_window()
+    staged = silver.select(
         "symbol", "open_time", "close",
         *[F.lead("close", n).over(w).alias(f"price_after_{n}h") for n in horizons],
-        "_core",
-    ).where(F.col("_core"))
+    )
     return staged.select(
         "symbol", "open_time", "close",
         *[F.col(f"price_after_{n}h") for n in horizons],
@@ -266,18 +200,15 @@ def ma_window_sweep(
     """BUY win rates after ``horizon`` rows per symbol for every (fast, slow) pair.
 
     All averages, their previous values and the forward close come from windows sharing one
-    partitioning and ordering, over series chunks padded by the longest mean behind and the
-    horizon ahead. Each symbol is then aggregated once
-    with conditional counts for every pair, and only the aggregated rows are unpivoted.
+    partitioning and ordering. Each symbol is then aggregated once with
+    conditional counts for every pair, and only the aggregated rows are unpivoted.
     """
-    w = series_window(CHUNK_KEYS)
+    w = series_window()
     lengths = sorted(set(fasts) | set(slows))
-    staged = series_chunks(
-        silver.select("symbol", "open_time", "close"), back=max(lengths), ahead=horizon
-    ).withColumn("_scaled", _scaled_close())
+    staged = silver.select("symbol", "open_time", "close", _exact_close().alias("_exact"))
     staged = staged.select(
         "*",
-        *[c for n in lengths for c in _mean_parts(n, str(n), CHUNK_KEYS)],
+        *[c for n in lengths for c in _mean_parts(n, str(n))],
         F.lead("close", horizon).over(w).alias("_future"),
     )
     staged = staged.select(
@@ -287,7 +218,7 @@ def ma_window_sweep(
             for part in ("sum", "cnt")
             for n in lengths
         ],
-    ).where(F.col("_core"))
+    )
     rose = F.col("_future") > F.col("close")
     aggs = []
     pairs = [(f, s) for f in fasts for s in slows]

@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from candlekit.functions import HOUR_MS, hour_start_ms, rate_pct
 
-# Exact decimal types for tick text: prices and sizes carry eight places on the wire.
-PRICE_DECIMAL = "decimal(18,8)"
+# Exact type of prices and sizes: 16 decimal places and sums up to 10**22.
+EXACT = "decimal(38,16)"
 
 
 def _dec(c: str) -> Column:
-    return F.col(c).cast(PRICE_DECIMAL)
+    return F.col(c).cast(EXACT)
+
+
+def _quote_size() -> Column:
+    """The recorded quote size, else price times quantity. The product is taken of doubles,
+    which hold more than the eight places that either side carries at any size, and is exact
+    from then on, so sums do not depend on the order of rows."""
+    product = F.col("price").cast("double") * F.col("qty").cast("double")
+    return F.coalesce(_dec("quote_qty"), product.cast(EXACT))
 
 
 def dedup_trades(trades: DataFrame) -> DataFrame:
@@ -54,7 +62,7 @@ def _candle_aggs(keep: Column | None = None, prefix: str = "") -> list[Column]:
         return c if keep is None else F.when(keep, c)
 
     price, qty = _dec("price"), _dec("qty")
-    quote = F.coalesce(_dec("quote_qty"), price * qty)
+    quote = _quote_size()
     taker = F.col("is_buyer_maker") == F.lit(False)
     order = F.struct("trade_time", "trade_id", price.alias("p"))
     return [
@@ -110,7 +118,7 @@ def hourly_candles_from_trades(trades: DataFrame) -> DataFrame:
 def trade_arrival_lag_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per symbol: approximate p50 / p99 / p99.9 of the lag from trade time to first
     receipt, with exact count, maximum and share over one minute."""
-    lag = (F.unix_millis("first_received") - F.col("trade_time")).cast("double")
+    lag = (F.unix_micros("first_received") - F.col("trade_time") * 1000) / F.lit(1000.0)
     rows = unique_trades(trades).select("symbol", lag.alias("lag_ms"))
     agg = rows.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
@@ -135,7 +143,7 @@ def late_trade_impact(trades: DataFrame, cutoff_hours: int = 2) -> DataFrame:
     on-time one, so exactly the hours holding a late trade differ.
     """
     unique = unique_trades(trades).withColumn("_hour", hour_start_ms("trade_time"))
-    late = F.unix_millis("first_received") > F.col("_hour") + F.lit(HOUR_MS * (1 + cutoff_hours))
+    late = F.unix_micros("first_received") > (F.col("_hour") + F.lit(HOUR_MS * (1 + cutoff_hours))) * 1000
     staged = unique.withColumn("_late", late)
     agg = staged.groupBy("symbol", "_hour").agg(
         F.count_if("_late").alias("late_trades"),

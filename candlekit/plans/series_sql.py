@@ -59,22 +59,22 @@ GOLD_COLUMNS_SQL = (
 def gold_ctes(source: str = "silver", name: str = "gold", fast: int = 7, slow: int = 20) -> str:
     """CTEs ending in ``{name}``: the gold model over a silver-shaped relation.
 
-    Crosses compare the averages exactly, through sums of closes scaled to integers at the
-    eighth decimal: mean a > mean b exactly when sum_a * n_b > sum_b * n_a.
+    Crosses compare the averages exactly, through sums of decimal closes: mean a > mean b
+    exactly when sum_a * n_b > sum_b * n_a.
     """
     w = "PARTITION BY symbol ORDER BY open_time"
     return f"""{name}_a AS (
-  SELECT *, CAST(round(close * 100000000) AS BIGINT) AS sc FROM {source}
+  SELECT *, CAST(CAST(close AS VARCHAR) AS DECIMAL(34,18)) AS sc FROM {source}
 ),
 {name}_b AS (
   SELECT *,
     avg(close) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {fast - 1} PRECEDING AND CURRENT ROW) AS m_f,
     avg(close) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW) AS m_s,
     stddev_samp(close) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW) AS sd,
-    CAST(sum(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {fast - 1} PRECEDING AND CURRENT ROW) AS HUGEINT) AS s_f,
-    count(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {fast - 1} PRECEDING AND CURRENT ROW) AS c_f,
-    CAST(sum(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW) AS HUGEINT) AS s_s,
-    count(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW) AS c_s,
+    CAST(sum(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {fast - 1} PRECEDING AND CURRENT ROW) AS DECIMAL(34,18)) AS s_f,
+    CAST(count(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {fast - 1} PRECEDING AND CURRENT ROW) AS DECIMAL(3,0)) AS c_f,
+    CAST(sum(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW) AS DECIMAL(34,18)) AS s_s,
+    CAST(count(sc) OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW) AS DECIMAL(3,0)) AS c_s,
     lead(close, 7) OVER ({w}) AS p7, lead(close, 24) OVER ({w}) AS p24, lead(close, 168) OVER ({w}) AS p168
   FROM {name}_a
 ),

@@ -72,8 +72,8 @@ def month_of(ts: str = "open_time"):
 def _series_writer(df: DataFrame):
     return (
         df.withColumn(MONTH, month_of())
-        .repartition(MONTH, "symbol")
-        .sortWithinPartitions("symbol", "open_time")
+        .hint("rebalance", MONTH)
+        .sortWithinPartitions(MONTH, "symbol", "open_time")
         .write.partitionBy(MONTH)
     )
 
@@ -81,15 +81,15 @@ def _series_writer(df: DataFrame):
 def write_series_table(df: DataFrame, path: str) -> None:
     """Replace a stored silver, gold or candle table.
 
-    Rows are stored under ``month=…`` folders; inside a folder each symbol's month lies in
-    one file, sorted by symbol and open time, so a date filter prunes folders, a symbol
-    filter skips row groups by their statistics, and every series reads back in order. An
+    Rows are stored under ``month=…`` folders in files of balanced size, each sorted by
+    symbol and open time, so a date filter prunes folders and a symbol filter skips row
+    groups by their statistics. An
     incremental job rewrites only the months it touches. A series holds at most 744 rows a
     month, so folders grow with the number of symbols, not with time, and files stay large
     enough however many symbols there are (a folder per symbol and month would leave
     hundreds of thousands of tiny files).
     """
-    _series_writer(df).mode("overwrite").parquet(path)
+    _series_writer(df).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ def _group(df: pd.DataFrame, col: str, key):
     return df[df[col].isna()] if key is None else df[df[col] == key]
 
 
-def _within_rank(values, q: float, got: float, slack: float = 0.02) -> bool:
+def _within_rank(values, q: float, got: float, slack: float = 0.005) -> bool:
     """``got`` lies between the exact quantiles at ``q - slack`` and ``q + slack``."""
     lo = np.quantile(values, max(0.0, q - slack), method="lower")
     hi = np.quantile(values, min(1.0, q + slack), method="higher")
@@ -53,7 +53,7 @@ def test_trade_arrival_lag_quantiles(spark, data_root, tables):
     data_dir = f"{data_root}/{tables}"
     got = ticks.trade_arrival_lag_quantiles(spark, data_dir).toPandas()
     t = pd.read_parquet(f"{data_dir}/trades.parquet")
-    t["recv_ms"] = t["received_at"].astype("datetime64[us, UTC]").astype("int64") // 1000
+    t["recv_ms"] = t["received_at"].astype("datetime64[us, UTC]").astype("int64") / 1000
     first = t.sort_values("recv_ms").groupby(["symbol", "trade_id"], as_index=False).first()
     first["lag"] = (first["recv_ms"] - first["trade_time"]).astype("float64")
     assert sorted(got["symbol"]) == sorted(first["symbol"].unique())
@@ -77,7 +77,7 @@ def test_return_quantiles_by_symbol(spark, data_root, tables):
         r = np.sort(_group(buys, "symbol", rec.symbol)["return_pct_24h"].to_numpy())
         assert rec.n == len(r)
         for q, v in ((0.1, rec.p10), (0.5, rec.p50), (0.9, rec.p90)):
-            assert _within_rank(r, q, v, slack=0.05)
+            assert _within_rank(r, q, v, slack=0.01)
 
 
 def _sweep_brute_force(silver: pd.DataFrame, fast: int, slow: int, horizon: int = 24) -> dict:

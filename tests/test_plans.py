@@ -1,8 +1,8 @@
 """Physical-plan checks and order properties.
 
-Gold over silver spreads its windows over chunks of each series and runs no Python; the
-silver dedup aggregates before its shuffle; no job sorts everything in one task; results do not depend on input
-order or partition count.
+Gold over silver keys its windows by symbol, scans bronze once and runs no Python; the silver
+dedup aggregates before its shuffle; no job sorts everything in one task; results do not
+depend on input order or partition count.
 """
 
 from __future__ import annotations
@@ -24,34 +24,18 @@ def _count(text: str, node: str) -> int:
     return sum(1 for line in text.splitlines() if line.lstrip(" +-:*(0123456789)").startswith(node))
 
 
-def test_gold_windows_run_per_chunk_without_python(spark, data_root):
+def test_gold_scans_once_without_python(spark, data_root):
     bronze = inputs.bronze(spark, f"{data_root}/sf0.001")
     silver_plan = _plan(fact_ohlcv(bronze))
     gold_plan = _plan(gold_trading_signal(fact_ohlcv(bronze)))
     windows = [line for line in gold_plan.splitlines() if line.lstrip(" +-:*(0123456789)").startswith("Window")]
     assert windows
-    # Every window over a series is keyed by chunk or by month, never by symbol alone.
-    for line in windows:
-        assert "_chunk" in line or "_month" in line
+    assert _count(gold_plan, "Scan parquet") + _count(gold_plan, "FileScan parquet") == 1
     assert "SinglePartition" not in gold_plan
     for text in (silver_plan, gold_plan):
         assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
 
 
-@pytest.mark.parametrize("chunk_rows", [168, 250])
-def test_small_chunks_give_the_whole_series_result(spark, data_root, chunk_rows):
-    from candlekit.operators.signals import with_indicators
-
-    silver = fact_ohlcv(inputs.bronze(spark, f"{data_root}/odd"))
-    whole = with_indicators(
-        silver.select("open_time", "close_time", "symbol", "open", "high", "low", "close", "volume")
-    )
-    chunked = gold_trading_signal(silver, chunk_rows=chunk_rows)
-    expected = gold_trading_signal(silver).toPandas()
-    assert not compare(chunked, expected, rel=0.0)
-    assert chunked.count() == whole.count()
-
-
 def test_silver_dedup_aggregates_before_the_shuffle(spark, data_root):
     plan = _plan(fact_ohlcv(inputs.bronze(spark, f"{data_root}/sf0.001")))
     assert "partial_max" in plan

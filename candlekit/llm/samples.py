@@ -34,9 +34,10 @@ def texts_with_column(
     docs: DataFrame, label: str, use: Column, most: int, key: str = "doc_id", text: str = "text"
 ) -> pa.Table:
     """The same for a label that the documents carry themselves; NULL texts are left out."""
+    order = [F.xxhash64(key), F.col(key)]
     rows = docs.where(use & F.col(label).isNotNull() & F.col(text).isNotNull())
-    return (
-        rows.select(key, F.col(text).alias("text"), F.col(label).alias("label"))
-        .orderBy(F.xxhash64(key), key, "text", "label").limit(most)
-        .select("text", "label").toArrow()
+    picked = rows.select(key).distinct().orderBy(*order).limit(most)
+    found = rows.select(F.col(key), F.col(text).alias("text"), F.col(label).alias("label")).join(
+        F.broadcast(picked), key
     )
+    return found.orderBy(*order, "text", "label").limit(most).select("text", "label").toArrow()

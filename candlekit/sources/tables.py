@@ -83,8 +83,7 @@ def write_series_table(df: DataFrame, path: str) -> None:
 
     Rows are stored under ``month=…`` folders in files of balanced size, each sorted by
     symbol and open time, so a date filter prunes folders and a symbol filter skips row
-    groups by their statistics. An
-    incremental job rewrites only the months it touches. A series holds at most 744 rows a
+    groups by their statistics. An incremental job rewrites only the months it touches. A series holds at most 744 rows a
     month, so folders grow with the number of symbols, not with time, and files stay large
     enough however many symbols there are (a folder per symbol and month would leave
     hundreds of thousands of tiny files).

@@ -119,10 +119,10 @@ def _is_profit(n: int):
     return F.col(f"price_after_{n}h") > F.col("close")
 
 
-def gold_trading_signal(silver: DataFrame) -> DataFrame:
-    """The gold model: one row per silver row, 23 columns."""
+def gold_trading_signal(silver: DataFrame, *carry: str) -> DataFrame:
+    """The gold model: one row per silver row, 23 columns, then the columns named in ``carry``."""
     base = silver.select(
-        "open_time", "close_time", "symbol", "open", "high", "low", "close", "volume"
+        "open_time", "close_time", "symbol", "open", "high", "low", "close", "volume", *carry
     )
     ind = with_indicators(base)
     return ind.select(
@@ -136,6 +136,7 @@ def gold_trading_signal(silver: DataFrame) -> DataFrame:
         *[F.col(f"price_after_{n}h") for n in schemas.HORIZONS],
         *[_return_pct(n).alias(f"return_pct_{n}h") for n in schemas.HORIZONS],
         *[_is_profit(n).alias(f"is_profit_{n}h") for n in schemas.HORIZONS],
+        *carry,
     )
 
 

@@ -1,33 +1,35 @@
 """Fixed-schema readers and table writers."""
 
 from candlekit.sources.tables import (
-    overwrite_partitions,
+    months_in,
     read_bronze,
     read_events,
     read_landed_files,
     read_markets,
     month_of,
     read_pages,
-    read_series_partitions,
+    read_series_months,
     read_series_table,
     read_table,
     read_trades,
+    replace_months,
     table_path,
     write_series_table,
 )
 
 __all__ = [
-    "overwrite_partitions",
+    "months_in",
     "read_bronze",
     "read_events",
     "read_landed_files",
     "read_markets",
     "month_of",
     "read_pages",
-    "read_series_partitions",
+    "read_series_months",
     "read_series_table",
     "read_table",
     "read_trades",
+    "replace_months",
     "table_path",
     "write_series_table",
 ]

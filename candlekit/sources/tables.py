@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlekit import schemas
 from candlekit.schemas import StringType, StructField, StructType
+from candlekit.sources.versions import partition_name, read_partitions, write_partitions
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -69,40 +70,47 @@ def month_of(ts: str = "open_time"):
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
-def _series_writer(df: DataFrame):
+def _by_month(df: DataFrame) -> DataFrame:
     return (
         df.withColumn(MONTH, month_of())
         .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "symbol", "open_time")
-        .write.partitionBy(MONTH)
     )
 
 
 def write_series_table(df: DataFrame, path: str) -> None:
     """Replace a stored silver, gold or candle table.
 
-    Rows are stored under ``month=…`` folders in files of balanced size, each sorted by
-    symbol and open time, so a date filter prunes folders and a symbol filter skips row
-    groups by their statistics. An incremental job rewrites only the months it touches. A series holds at most 744 rows a
-    month, so folders grow with the number of symbols, not with time, and files stay large
-    enough however many symbols there are (a folder per symbol and month would leave
-    hundreds of thousands of tiny files).
+    Rows are stored by month in files of balanced size, each sorted by symbol and open time,
+    so a job opens only the months it needs and a symbol filter skips row groups by their
+    statistics. A series holds at most 744 rows a month, so folders grow with the number of
+    symbols, not with time, and files stay large enough however many symbols there are (a
+    folder per symbol and month would leave hundreds of thousands of tiny files).
     """
-    _series_writer(df).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    write_partitions(_by_month(df), path, [MONTH])
 
 
-def overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the month folders of a stored series table that ``df`` holds rows
-    for; ``df`` must hold every row those folders keep."""
-    _series_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def replace_months(df: DataFrame, path: str) -> None:
+    """Replace only the months of a stored series table that ``df`` holds rows for; ``df``
+    must hold every row those months keep."""
+    write_partitions(_by_month(df), path, [MONTH], keep_others=True)
 
 
-def read_series_partitions(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored series table with its ``month`` partition column, for partition pruning."""
-    full = StructType(list(schema.fields) + [StructField(MONTH, StringType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames(), MONTH)
+def months_in(rows: DataFrame) -> list[str]:
+    """The months that rows fall in, a few dozen at most, as names for
+    :func:`read_series_months`."""
+    found = rows.select(month_of().alias(MONTH)).distinct().collect()
+    return [partition_name(month=m) for (m,) in found]
+
+
+def read_series_months(spark: SparkSession, path: str, schema, only: list[str] | None = None) -> DataFrame:
+    """A stored series table with its ``month``, or only some of its months; an empty table
+    when nothing is stored yet."""
+    full = StructType([*schema.fields, StructField(MONTH, StringType())])
+    return read_partitions(spark, path, full, only, missing_ok=True)
 
 
 def read_series_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a stored silver or gold table back in its declared column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Read a stored silver, gold or candle table back in its declared column order."""
+    full = StructType([*schema.fields, StructField(MONTH, StringType())])
+    return read_partitions(spark, path, full).select(*schema.fieldNames())

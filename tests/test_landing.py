@@ -97,3 +97,62 @@ def test_compaction_publishes_versions_without_removing_any(spark, tmp_path, dat
     assert os.path.isdir(first) and os.path.isdir(second)
     got = sorted(map(tuple, read_bronze(spark, current_version(spark, root)).collect()), key=repr)
     assert got == sorted(map(tuple, bronze.collect()), key=repr)
+
+
+def _candles(spark, hours, close=100.0):
+    import datetime as dt
+
+    from candlekit import schemas
+
+    rows = []
+    for h in hours:
+        t = dt.datetime.fromtimestamp((T0 + h * H) / 1000, tz=dt.timezone.utc)
+        c = close + (h * 37) % 11
+        rows.append((t, t + dt.timedelta(milliseconds=H - 1), "AAAUSDT", c, c, c, c, 1.0, 1.0, 3))
+    return spark.createDataFrame(rows, schemas.SILVER)
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from candlekit import schemas
+    from candlekit.plans.warehouse import merge_into_silver
+    from candlekit.sources import read_series_table, versions, write_series_table
+
+    path = str(tmp_path / "silver")
+    write_series_table(_candles(spark, range(50)), path)
+    before = sorted(read_series_table(spark, path, schemas.SILVER).collect())
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_into_silver(spark, path, _candles(spark, [60]))
+    assert sorted(read_series_table(spark, path, schemas.SILVER).collect()) == before
+    merge_into_silver(spark, path, _candles(spark, [60]))
+    assert read_series_table(spark, path, schemas.SILVER).count() == 51
+
+
+def test_an_old_repair_and_a_new_candle_leave_the_months_between_alone(spark, tmp_path):
+    from candlekit import schemas
+    from candlekit.operators.signals import gold_trading_signal
+    from candlekit.plans.warehouse import build_gold, merge_into_silver, refresh_gold_range
+    from candlekit.sources import read_series_table, versions, write_series_table
+    from tests.duckdb_compare import compare
+
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    year = 24 * 365
+    early = _candles(spark, [h for h in range(year) if h != 400])
+    late = _candles(spark, [400, year], close=300.0)
+    write_series_table(early, silver)
+    build_gold(spark, silver, gold)
+    before = dict(line.split("\t") for line in versions.published(spark, gold).splitlines())
+    merge_into_silver(spark, silver, late)
+    refresh_gold_range(spark, silver, gold, late)
+    after = dict(line.split("\t") for line in versions.published(spark, gold).splitlines())
+    replaced = {month for month in after if after[month] != before.get(month)}
+    assert replaced == {"month=2025-01", "month=2025-12", "month=2026-01"}
+    full = gold_trading_signal(early.unionByName(late)).toPandas()
+    assert not compare(read_series_table(spark, gold, schemas.GOLD), full)

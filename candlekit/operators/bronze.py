@@ -28,6 +28,17 @@ def scan_bronze(bronze: DataFrame) -> DataFrame:
     )
 
 
+def bronze_from_batches(batches: DataFrame) -> DataFrame:
+    """Landed batches as bronze rows: the batch name is the file's name, and its stamp the
+    time of landing."""
+    file_name = F.concat("batch", F.lit(".parquet"))
+    return batches.select(
+        *schemas.WIRE_FIELDS,
+        file_name.alias("file_name"),
+        batch_time_from_path(file_name).alias("landed_at"),
+    )
+
+
 def symbol_from_file_name(bronze: DataFrame) -> DataFrame:
     """One row per distinct landed file with the symbol its name carries (NULL if none)."""
     files = bronze.select("file_name").distinct()

@@ -6,6 +6,8 @@ small row per group and task crosses the shuffle; top-k picks use a bounded sort
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,31 +250,38 @@ def best_zscore_bucket(by_zscore: DataFrame) -> DataFrame:
 
 
 def report_filter(
-    gold: DataFrame, markets: DataFrame, start_date=None, end_date=None
+    gold: DataFrame, markets: DataFrame, start_date=None, end_date=None,
+    symbols: Sequence[str] | None = None, times: DataFrame | None = None,
 ) -> DataFrame:
-    """Gold rows of tracked symbols with open time from ``start_date`` 00:00 up to the end
-    of ``end_date`` (both dates inclusive, UTC). Gold is complete before the filter, so
-    windows and forward prices still saw the rows outside the range.
-
-    Defaults: the day after gold's earliest date and the day before its latest date, as
-    scalar subqueries evaluated inside the plan.
+    """Gold rows with open time from ``start_date`` 00:00 up to the end of ``end_date`` (both
+    dates inclusive, UTC), of the tracked symbols or of those chosen in ``symbols``. Gold is
+    complete before the filter, so windows and forward prices still saw the rows outside the
+    range.
+
+    Defaults: the day after the earliest date and the day before the latest date of
+    ``times``, as scalar subqueries evaluated inside the plan. ``times`` is any table with
+    gold's ``open_time`` values, such as the rows gold was made from, which are cheaper to
+    read; without it, gold itself.
     """
     day = F.to_date("open_time")
+    times = gold if times is None else times
     if start_date is None:
-        start = gold.select(F.date_add(F.min(day), 1)).scalar()
+        start = times.select(F.date_add(F.min(day), 1)).scalar()
     else:
         start = F.lit(start_date).cast("date")
     if end_date is None:
-        end = gold.select(F.date_sub(F.max(day), 1)).scalar()
+        end = times.select(F.date_sub(F.max(day), 1)).scalar()
     else:
         end = F.lit(end_date).cast("date")
-    kept = gold.where(
+    # A chosen symbol is filtered ahead of gold's windows, which are keyed by symbol.
+    chosen = gold if symbols is None else gold.where(F.col("symbol").isin(list(symbols)))
+    kept = chosen.where(
         (F.col("open_time") >= start.cast("timestamp"))
         & (F.col("open_time") < F.date_add(end, 1).cast("timestamp"))
     )
-    return kept.join(tracked_symbols(markets), on="symbol", how="left_semi").select(
-        *schemas.GOLD_COLUMNS
-    )
+    if symbols is None:
+        kept = kept.join(tracked_symbols(markets), on="symbol", how="left_semi")
+    return kept.select(*schemas.GOLD_COLUMNS)
 
 
 def price_ma_series(filtered_gold: DataFrame) -> DataFrame:

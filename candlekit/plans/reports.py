@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlekit.functions import millis_to_timestamp
 from candlekit.operators import reports
 from candlekit.plans import inputs
 
@@ -92,16 +93,22 @@ def return_quantiles_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.return_quantiles_by_symbol(inputs.gold(spark, data_dir))
 
 
-def report_filter(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
-    """Gold rows of tracked symbols in a date range, both dates inclusive."""
+def report_filter(
+    spark: SparkSession, data_dir: str, start_date=None, end_date=None, symbols=None
+) -> DataFrame:
+    """Gold rows of the tracked or the chosen symbols in a date range, both dates inclusive."""
+    times = inputs.bronze(spark, data_dir).select(millis_to_timestamp("open_time").alias("open_time"))
     return reports.report_filter(
-        inputs.gold(spark, data_dir), inputs.markets(spark, data_dir), start_date, end_date
+        inputs.gold(spark, data_dir), inputs.markets(spark, data_dir), start_date, end_date,
+        symbols, times,
     )
 
 
-def price_ma_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close with its averages for the dashboard's default symbols and dates."""
-    return reports.price_ma_series(report_filter(spark, data_dir))
+def price_ma_series(
+    spark: SparkSession, data_dir: str, start_date=None, end_date=None, symbols=None
+) -> DataFrame:
+    """Close with its averages for the dashboard's symbols and dates."""
+    return reports.price_ma_series(report_filter(spark, data_dir, start_date, end_date, symbols))
 
 
 def fair_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from candlekit.sources.tables import (
     read_table,
     read_trades,
     replace_months,
+    stream_landed_files,
     table_path,
     write_series_table,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "read_table",
     "read_trades",
     "replace_months",
+    "stream_landed_files",
     "table_path",
     "write_series_table",
 ]

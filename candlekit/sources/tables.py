@@ -49,12 +49,7 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.EVENTS)
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw landed kline files holding only the 12 wire columns, as the loaders upload them.
-
-    The file's own path and modification time become ``file_name`` and ``landed_at``.
-    """
-    raw = spark.read.schema(schemas.WIRE).parquet(path)
+def _with_file_names(raw: DataFrame) -> DataFrame:
     return raw.select(
         *schemas.WIRE_FIELDS,
         F.col("_metadata.file_path").alias("file_name"),
@@ -62,6 +57,20 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw landed kline files holding only the 12 wire columns, as the loaders upload them.
+
+    The file's own path and modification time become ``file_name`` and ``landed_at``.
+    """
+    return _with_file_names(spark.read.schema(schemas.WIRE).parquet(path))
+
+
+def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The same as a stream of the files that keep landing in ``path``, for the streaming jobs."""
+    reader = spark.readStream.schema(schemas.WIRE).option("maxFilesPerTrigger", files_per_batch)
+    return _with_file_names(reader.parquet(path))
+
+
 MONTH = "month"
 
 

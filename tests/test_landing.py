@@ -156,3 +156,45 @@ def test_an_old_repair_and_a_new_candle_leave_the_months_between_alone(spark, tm
     assert replaced == {"month=2025-01", "month=2025-12", "month=2026-01"}
     full = gold_trading_signal(early.unionByName(late)).toPandas()
     assert not compare(read_series_table(spark, gold, schemas.GOLD), full)
+
+
+def test_gold_from_uploaded_files_and_from_landed_batches(spark, tmp_path):
+    """The loaders' files hold 12 columns and name their symbol in the file's own name."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from candlekit import schemas
+    from candlekit.operators.bronze import bronze_from_batches
+    from candlekit.plans.warehouse import refresh_warehouse
+    from candlekit.sources import read_landed_files, read_series_table, stream_landed_files
+    from candlekit.streaming import jobs
+    from tests.duckdb_compare import compare
+
+    rows = (_rows("AAAUSDT", "backfill", "20250103_0000", range(40))
+            + _rows("BBBUSDT", "daily_backup", "20250103_0000", range(30), close="2.5"))
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for batch in {r[-1] for r in rows}:
+        own = [r[1:13] for r in rows if r[-1] == batch]
+        table = pa.table(dict(zip(schemas.WIRE_FIELDS, map(list, zip(*own)), strict=True)))
+        pq.write_table(table, folder / f"{batch}.parquet")
+    land_batch(_frame(spark, rows), str(tmp_path / "bronze"))
+
+    files = refresh_warehouse(spark, read_landed_files(spark, str(folder)), str(tmp_path / "a"))
+    batches = bronze_from_batches(read_landed_batches(spark, str(tmp_path / "bronze")))
+    expected = files.toPandas()
+    assert dict(expected.symbol.value_counts()) == {"AAAUSDT": 40, "BBBUSDT": 30}
+    assert not compare(refresh_warehouse(spark, batches, str(tmp_path / "b")), expected)
+    silver, gold = str(tmp_path / "c/silver"), str(tmp_path / "c/gold")
+    stream = stream_landed_files(spark, str(folder), files_per_batch=1)
+    jobs.stream_gold_refresh(stream, silver, gold, str(tmp_path / "ckpt")).awaitTermination()
+    assert not compare(read_series_table(spark, gold, schemas.GOLD), expected)
+
+
+def test_the_report_takes_chosen_symbols(spark, data_root):
+    from candlekit.plans import inputs, reports
+
+    folder = f"{data_root}/sf0.001"
+    one = inputs.silver(spark, folder).where("symbol is not null").first().symbol
+    shown = reports.report_filter(spark, folder, symbols=[one])
+    assert [r.symbol for r in shown.select("symbol").distinct().collect()] == [one]

@@ -391,3 +391,68 @@ def cross_frequency_by_volatility(gold: DataFrame) -> DataFrame:
         .alias("crosses_per_1000"),
         "volatility_pct",
     )
+
+
+def golden_cross_edge(gold: DataFrame) -> DataFrame:
+    """Whether a BUY beats buying the coin at any hour: per symbol its 24-hour win rate, the
+    rate over all its candles, the difference, and how many standard errors of a coin with
+    the base rate that is (``z_stat``)."""
+    buy, flag = F.col("signal") == BUY, F.col("is_profit_24h")
+    rows = gold.groupBy("symbol").agg(
+        F.count_if(buy & flag.isNotNull()).alias("n_evaluated"),
+        F.count_if(buy & flag).alias("n_wins"),
+        F.count(flag).alias("base_evaluated"),
+        F.count_if(flag).alias("_base_wins"),
+    ).where(F.col("n_evaluated") > 0)
+    n, p = F.col("n_evaluated"), F.col("_base_wins") / F.col("base_evaluated")
+    return rows.select(
+        "symbol", "n_evaluated", "n_wins",
+        rate_pct(F.col("n_wins"), n).alias("win_rate_24h"),
+        "base_evaluated",
+        rate_pct(F.col("_base_wins"), F.col("base_evaluated")).alias("base_rate_24h"),
+        F.round(
+            rate_pct(F.col("n_wins"), n) - rate_pct(F.col("_base_wins"), F.col("base_evaluated")), 6
+        ).alias("edge"),
+        F.round(F.try_divide(F.col("n_wins") - n * p, F.sqrt(n * p * (1 - p))), 6).alias("z_stat"),
+    )
+
+
+def dashboard_extract(gold: DataFrame, symbols: Sequence[str] | None = None, start_date=None, end_date=None) -> DataFrame:
+    """Counts and sums per symbol, day, signal and z-score bucket, from which
+    :func:`extract_totals` answers the dashboard's numbers without gold. Symbols and dates
+    (both inclusive, UTC) default to everything."""
+    day = F.to_date("open_time")
+    rows = gold if symbols is None else gold.where(F.col("symbol").isin(list(symbols)))
+    if start_date is not None:
+        rows = rows.where(day >= F.lit(start_date).cast("date"))
+    if end_date is not None:
+        rows = rows.where(day <= F.lit(end_date).cast("date"))
+    zero = F.lit(0.0)
+    sums = [F.count("close").alias("n_close"), F.coalesce(F.sum("close"), zero).alias("sum_close")]
+    for n in schemas.HORIZONS:
+        change, flag = f"return_pct_{n}h", f"is_profit_{n}h"
+        sums += [
+            F.count(change).alias(f"n_return_{n}h"),
+            F.round(F.coalesce(F.sum(change), zero), 4).alias(f"sum_return_{n}h"),
+            F.count(flag).alias(f"n_evaluated_{n}h"),
+            F.count_if(flag).alias(f"n_wins_{n}h"),
+        ]
+    return rows.groupBy("symbol", day.alias("day"), "signal", z_bucket().alias("z_bucket")).agg(
+        F.count(F.lit(1)).alias("n_rows"), *sums
+    )
+
+
+def extract_totals(extract: DataFrame, *by: str) -> DataFrame:
+    """Average close, signal counts and 24-hour BUY win rate from a dashboard extract, in all
+    or per ``symbol`` or ``z_bucket``. Filter the extract first to choose coins and dates."""
+    buy = F.col("signal") == BUY
+
+    def total(column: str, of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col(column))), F.lit(0))
+
+    return extract.groupBy(*by).agg(
+        F.try_divide(F.sum("sum_close"), F.sum("n_close")).alias("avg_close"),
+        total("n_rows", buy).alias("n_buy"),
+        total("n_rows", F.col("signal") == SELL).alias("n_sell"),
+        rate_pct(total("n_wins_24h", buy), total("n_evaluated_24h", buy)).alias("win_rate_24h"),
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlekit.config import run_folder
 from candlekit.functions import millis_to_timestamp
 from candlekit.operators import reports
 from candlekit.plans import inputs
@@ -129,3 +130,18 @@ def signal_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_frequency_by_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden crosses per 1,000 candles per coin beside its candle-to-candle volatility."""
     return reports.cross_frequency_by_volatility(inputs.gold(spark, data_dir))
+
+
+def golden_cross_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's BUY win rate against buying it at any hour."""
+    return reports.golden_cross_edge(inputs.gold(spark, data_dir))
+
+
+def dashboard_extract(
+    spark: SparkSession, data_dir: str, symbols=None, start_date=None, end_date=None
+) -> DataFrame:
+    """Store the dashboard's counts and sums, and read them back."""
+    path = f"{run_folder(spark, 'dashboard')}/extract"
+    extract = reports.dashboard_extract(inputs.gold(spark, data_dir), symbols, start_date, end_date)
+    extract.write.parquet(path)
+    return spark.read.schema(extract.schema).parquet(path)

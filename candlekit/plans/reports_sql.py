@@ -208,3 +208,31 @@ SELECT symbol, count(*) AS n_candles, count_if(golden_cross) AS n_golden_crosses
        stddev_samp(change_pct) AS volatility_pct
 FROM changes GROUP BY symbol"""
 )
+
+# BUY win rate per symbol against that of all its candles.
+GOLDEN_CROSS_EDGE_SQL = with_gold(
+    """SELECT symbol, n_evaluated, n_wins, 100.0 * n_wins / n_evaluated AS win_rate_24h,
+       base_evaluated, 100.0 * p AS base_rate_24h,
+       round(100.0 * n_wins / n_evaluated - 100.0 * p, 6) AS edge,
+       CASE WHEN p > 0 AND p < 1
+            THEN round((n_wins - n_evaluated * p) / sqrt(n_evaluated * p * (1 - p)), 6) END AS z_stat
+FROM (SELECT symbol, count(is_profit_24h) FILTER (WHERE signal = 'BUY') AS n_evaluated,
+             count_if(signal = 'BUY' AND is_profit_24h) AS n_wins,
+             count(is_profit_24h) AS base_evaluated,
+             count_if(is_profit_24h) / count(is_profit_24h) AS p
+      FROM gold GROUP BY symbol)
+WHERE n_evaluated > 0"""
+)
+
+# Counts and sums behind the dashboard's numbers.
+DASHBOARD_EXTRACT_SQL = with_gold(
+    f"SELECT symbol, CAST(open_time AS DATE) AS day, signal, {_BUCKET} AS z_bucket, "
+    "count(*) AS n_rows, count(close) AS n_close, coalesce(sum(close), 0) AS sum_close, "
+    + ", ".join(
+        f"count(return_pct_{n}h) AS n_return_{n}h, "
+        f"round(coalesce(sum(return_pct_{n}h), 0), 4) AS sum_return_{n}h, "
+        f"count(is_profit_{n}h) AS n_evaluated_{n}h, count(*) FILTER (WHERE is_profit_{n}h) AS n_wins_{n}h"
+        for n in (7, 24, 168)
+    )
+    + " FROM gold GROUP BY 1, 2, 3, 4"
+)

@@ -10,6 +10,7 @@ from candlekit.config import run_folder
 from candlekit.operators import bronze as bronze_ops
 from candlekit.operators import signals
 from candlekit.operators import silver as silver_ops
+from candlekit.operators import table_tests
 from candlekit.plans import inputs
 from candlekit.plans import warehouse
 from candlekit.sources import read_series_table
@@ -132,3 +133,11 @@ def refresh_gold_for_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     late = bronze_ops.type_bronze_rows(bronze.where(F.col("landed_at") >= cutoff))
     warehouse.merge_into_silver(spark, silver_path, late)
     return warehouse.refresh_gold_range(spark, silver_path, gold_path, late)
+
+
+def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, then count the stored rows that fail each data test."""
+    root = run_folder(spark, "table-tests")
+    gold = warehouse.refresh_warehouse(spark, inputs.bronze(spark, data_dir), root)
+    silver = read_series_table(spark, f"{root}/silver", schemas.SILVER)
+    return table_tests.warehouse_tests(silver, gold, inputs.markets(spark, data_dir))

@@ -278,3 +278,40 @@ WHERE g0.open_time IS NULL
        g0.price_after_168h, g0.return_pct_7h, g0.return_pct_24h, g0.return_pct_168h,
        g0.is_profit_7h, g0.is_profit_24h, g0.is_profit_168h)"""
 )
+
+
+def _failing(table: str, test: str, column: str, failed: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{test}' AS test, '{column}' AS column_name, "
+        f"count(*) AS n_failed FROM {table} t WHERE {failed}"
+    )
+
+
+_REPEATED = (
+    "(SELECT count(*) FROM {0} o WHERE o.symbol IS NOT DISTINCT FROM t.symbol "
+    "AND o.open_time IS NOT DISTINCT FROM t.open_time)"
+)
+
+# Rows of silver and gold that fail each data test.
+WAREHOUSE_TESTS_SQL = with_gold(
+    " UNION ALL ".join(
+        [_failing("silver", "not_null", c.strip(), f"{c} IS NULL") for c in SILVER_COLUMNS_SQL.split(",")]
+        + [
+            _failing("gold", "not_null", c, f"{c} IS NULL")
+            for c in ("open_time", "symbol", "close", "golden_cross", "death_cross", "signal")
+        ]
+        + [
+            _failing(name, "unique", "symbol,open_time", f"{_REPEATED.format(name)} > 1")
+            for name in ("silver", "gold")
+        ]
+        + [
+            _failing(name, "relationships", "symbol",
+                     "symbol IS NOT NULL AND NOT EXISTS (SELECT 1 FROM markets m WHERE m.symbol = t.symbol)")
+            for name in ("silver", "gold")
+        ]
+        + [
+            _failing("gold", "relationships", "symbol,open_time", f"{_REPEATED.format('silver')} = 0"),
+            _failing("gold", "accepted_values", "signal", "signal NOT IN ('BUY', 'SELL', 'HOLD')"),
+        ]
+    )
+)

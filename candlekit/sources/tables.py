@@ -49,10 +49,15 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.EVENTS)
 
 
-def _with_file_names(raw: DataFrame) -> DataFrame:
+def _with_file_names(raw: DataFrame, folder: str) -> DataFrame:
+    """Add each file's path below ``folder``: the folder's own name must not pass for a symbol."""
+    hadoop = raw.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(folder).getFileSystem(raw.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    root = files.makeQualified(hadoop.Path(folder)).toUri().getRawPath().rstrip("/")
+    above = rf"^[^:/]+:(//[^/]*)?\Q{root}\E/+"
     return raw.select(
         *schemas.WIRE_FIELDS,
-        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace("_metadata.file_path", above, "").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
@@ -60,15 +65,15 @@ def _with_file_names(raw: DataFrame) -> DataFrame:
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw landed kline files holding only the 12 wire columns, as the loaders upload them.
 
-    The file's own path and modification time become ``file_name`` and ``landed_at``.
+    The file's path below ``path`` and its modification time become ``file_name`` and ``landed_at``.
     """
-    return _with_file_names(spark.read.schema(schemas.WIRE).parquet(path))
+    return _with_file_names(spark.read.schema(schemas.WIRE).parquet(path), path)
 
 
 def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The same as a stream of the files that keep landing in ``path``, for the streaming jobs."""
     reader = spark.readStream.schema(schemas.WIRE).option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_names(reader.parquet(path))
+    return _with_file_names(reader.parquet(path), path)
 
 
 MONTH = "month"

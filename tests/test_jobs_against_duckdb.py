@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from candlekit.operators import reports as operators
 from candlekit.plans import bronze, bronze_sql, landing, landing_sql, reports, reports_sql
 from candlekit.plans import series, series_sql, ticks, ticks_sql
 from tests.duckdb_compare import compare, duckdb_result
@@ -72,6 +73,9 @@ JOBS = {
     "cross_frequency_by_volatility": (
         reports.cross_frequency_by_volatility, reports_sql.CROSS_FREQUENCY_BY_VOLATILITY_SQL
     ),
+    "golden_cross_edge": (reports.golden_cross_edge, reports_sql.GOLDEN_CROSS_EDGE_SQL),
+    "dashboard_extract": (reports.dashboard_extract, reports_sql.DASHBOARD_EXTRACT_SQL),
+    "warehouse_tests": (series.warehouse_tests, series_sql.WAREHOUSE_TESTS_SQL),
     "dedup_trades": (ticks.dedup_trades, ticks_sql.DEDUP_TRADES_SQL),
     "hourly_candles_from_trades": (ticks.hourly_candles_from_trades, ticks_sql.HOURLY_CANDLES_FROM_TRADES_SQL),
     "late_trade_impact": (ticks.late_trade_impact, ticks_sql.LATE_TRADE_IMPACT_SQL),
@@ -87,3 +91,9 @@ def test_job_matches_duckdb(spark, data_root, tables, name):
     data_dir = f"{data_root}/{tables}"
     problems = compare(job(spark, data_dir), duckdb_result(data_dir, sql), rel=1e-6)
     assert not problems, problems
+
+
+def test_the_extract_alone_gives_the_headline_numbers(spark, data_root):
+    folder = f"{data_root}/odd"
+    totals = operators.extract_totals(reports.dashboard_extract(spark, folder))
+    assert not compare(totals, reports.kpi_summary(spark, folder).toPandas(), rel=1e-9)

@@ -172,7 +172,7 @@ def test_gold_from_uploaded_files_and_from_landed_batches(spark, tmp_path):
 
     rows = (_rows("AAAUSDT", "backfill", "20250103_0000", range(40))
             + _rows("BBBUSDT", "daily_backup", "20250103_0000", range(30), close="2.5"))
-    folder = tmp_path / "files"
+    folder = tmp_path / "ZZZUSDT_files"  # the folder's name is no symbol
     folder.mkdir()
     for batch in {r[-1] for r in rows}:
         own = [r[1:13] for r in rows if r[-1] == batch]

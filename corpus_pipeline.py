@@ -2,14 +2,15 @@
 
 Every stage takes (spark, docs, folder), where ``docs`` has the columns of the ``documents``
 table and ``folder`` holds the other tables, and all but the last return documents again.
-Documents with a NULL id stay, since no decision can name them.
+Documents with a NULL id stay, since no decision can name them. Where rows share an id, they
+leave as copies only if each of them is one, so no text is lost with its copy's id.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit.config import run_folder
@@ -23,6 +24,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _without_copies(docs: DataFrame, groups: DataFrame, stays: Column) -> DataFrame:
+    """``docs`` less the ids of ``groups`` of which no row ``stays``."""
+    copies = groups.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where(~F.col("stays"))
+    return _without(docs, copies)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that score as toxic, by a model of the labelled ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -32,13 +39,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of identical texts, keep the document with the largest id."""
-    return _without(docs, exact_dedup.exact_groups(docs, keep="largest").where(~F.col("kept")))
+    return _without_copies(docs, exact_dedup.exact_groups(docs, keep="largest"), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by close fingerprints, keep the one with the smallest id."""
     groups = simhash.near_duplicates(docs, words=4, radius=4)
-    return _without(docs, groups.where("doc_id != component_id"))
+    return _without_copies(docs, groups, F.col("doc_id") == F.col("component_id"))
 
 
 def drop_test_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,3 +28,14 @@ def test_stages_drop_what_they_name_and_keep_the_rest(spark):
 def test_all_stages_run_one_after_the_other(spark):
     pieces = corpus_pipeline.run(spark, FOLDER)
     assert 500 < pieces.select("doc_id").distinct().count() < 1000
+
+
+def test_a_text_does_not_leave_with_a_copy_that_shares_its_id(spark):
+    own = spark.createDataFrame(
+        [(1, "one text"), (1, "a copied text"), (2, "a copied text"), (3, "one more text"), (0, "one more text")],
+        "doc_id bigint, text string",
+    )
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("exact duplicates", "near duplicates"):
+        left = {r.text for r in stages[name](spark, own, FOLDER).collect()}
+        assert left == {"one text", "a copied text", "one more text"}

@@ -417,6 +417,65 @@ def golden_cross_edge(gold: DataFrame) -> DataFrame:
     )
 
 
+def walk_forward_ranking(gold: DataFrame, horizon: int = 24) -> DataFrame:
+    """Whether past winners keep winning: for every week, coins and z-score buckets ranked by
+    the BUY outcomes known when the week began, beside how each did in that week.
+
+    An outcome is known from the week after the one that holds its last candle. After one
+    aggregation per value and week, each value has a short list of weekly counts, so the
+    totals up to a week come from that list and gold is read once.
+    """
+    flag = F.col(f"is_profit_{horizon}h")
+    end = F.lead("open_time", horizon).over(Window.partitionBy("symbol").orderBy("open_time"))
+    buys = gold.select("symbol", "open_time", "signal", "z_score", flag.alias("_win"), end.alias("_end")).where(
+        (F.col("signal") == BUY) & F.col("_win").isNotNull()
+    )
+
+    def one(values: dict[str, Column]) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(k).alias("k"), v.alias("v")) for k, v in values.items()]))
+
+    asked = buys.select("open_time", "_end", "_win", one({"symbol": F.col("symbol"), "z_bucket": z_bucket().cast("string")}).alias("_q"))
+    weeks = {"now": week_start("open_time"), "past": F.date_add(week_start("_end"), 7)}
+    counted = asked.select("_q", "_win", one(weeks).alias("_w")).groupBy(
+        F.col("_q.k").alias("question"), F.col("_q.v").alias("value"), F.col("_w.v").alias("week")
+    ).agg(*[
+        of.alias(f"{when}_{what}") for when in weeks for what, of in (
+            ("n", F.count_if(F.col("_w.k") == when)), ("wins", F.count_if((F.col("_w.k") == when) & F.col("_win"))),
+        )
+    ])
+    every_week = F.collect_set(F.when(F.col("now_n") > 0, F.col("week"))).over(Window.partitionBy("question"))
+    lists = counted.withColumn("_weeks", every_week).where("value is not null").groupBy("question", "value").agg(
+        F.first("_weeks").alias("_weeks"),
+        F.min(F.when(F.col("past_n") > 0, F.col("week"))).alias("_from"),
+        F.collect_list(F.struct("week", "now_n", "now_wins", "past_n", "past_wins")).alias("_counts"),
+    )
+    rows = lists.select(
+        "question", "value", "_counts", F.explode(F.filter("_weeks", lambda w: w >= F.col("_from"))).alias("week_start")
+    )
+
+    def total(name: str, within) -> Column:
+        return F.aggregate(
+            F.filter("_counts", lambda c: within(c["week"])), F.lit(0).cast("bigint"), lambda n, c: n + c[name]
+        )
+
+    def past(week: Column) -> Column:
+        return week <= F.col("week_start")
+
+    def now(week: Column) -> Column:
+        return week == F.col("week_start")
+
+    totals = rows.select(
+        "week_start", "question", "value",
+        total("past_n", past).alias("past_evaluated"), total("past_wins", past).alias("_past_wins"),
+        total("now_n", now).alias("n_evaluated"), total("now_wins", now).alias("_wins"),
+    ).withColumn("past_win_rate", rate_pct(F.col("_past_wins"), F.col("past_evaluated")))
+    best = Window.partitionBy("week_start", "question").orderBy(F.desc("past_win_rate"), F.desc("past_evaluated"))
+    return totals.select(
+        "week_start", "question", "value", F.rank().over(best).alias("past_rank"), "past_evaluated", "past_win_rate",
+        "n_evaluated", rate_pct(F.col("_wins"), F.col("n_evaluated")).alias(f"win_rate_{horizon}h"),
+    )
+
+
 def dashboard_extract(gold: DataFrame, symbols: Sequence[str] | None = None, start_date=None, end_date=None) -> DataFrame:
     """Counts and sums per symbol, day, signal and z-score bucket, from which
     :func:`extract_totals` answers the dashboard's numbers without gold. Symbols and dates

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlekit.config import run_folder
 from candlekit.functions import millis_to_timestamp
-from candlekit.operators import reports
+from candlekit.operators import first_seen, reports
+from candlekit.operators.bronze import type_bronze_rows
 from candlekit.plans import inputs
 
 
@@ -137,6 +138,17 @@ def golden_cross_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.golden_cross_edge(inputs.gold(spark, data_dir))
 
 
+def walk_forward_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week, coins and z-score buckets ranked by what was known by then."""
+    return reports.walk_forward_ranking(inputs.gold(spark, data_dir))
+
+
+def signals_as_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals when their candle first landed against those after later repairs."""
+    typed = type_bronze_rows(inputs.bronze(spark, data_dir))
+    return first_seen.signals_as_first_seen(typed, inputs.gold(spark, data_dir))
+
+
 def dashboard_extract(
     spark: SparkSession, data_dir: str, symbols=None, start_date=None, end_date=None
 ) -> DataFrame:

@@ -6,7 +6,13 @@ registered as a view; gold is built from it as the gold model defines it.
 
 from __future__ import annotations
 
-from candlekit.plans.series_sql import GOLD_COLUMNS_SQL, with_gold
+from candlekit.plans.series_sql import (
+    COMPLETENESS_ORDER_SQL,
+    GOLD_COLUMNS_SQL,
+    SILVER_COLUMNS_SQL,
+    gold_ctes,
+    with_gold,
+)
 
 _OUTCOMES = (
     "count(*) AS n_signals, count(is_profit_24h) AS n_evaluated, "
@@ -236,3 +242,50 @@ DASHBOARD_EXTRACT_SQL = with_gold(
     )
     + " FROM gold GROUP BY 1, 2, 3, 4"
 )
+
+# Each week, coins and z-score buckets ranked by the outcomes known when it began.
+WALK_FORWARD_RANKING_SQL = with_gold(
+    f""", ends AS (
+    SELECT *, lead(open_time, 24) OVER (PARTITION BY symbol ORDER BY open_time) AS known_at FROM gold
+), buys AS (
+    SELECT *, {_WEEK} AS week FROM ends WHERE signal = 'BUY' AND is_profit_24h IS NOT NULL
+), asked AS (
+    SELECT 'symbol' AS question, symbol AS value, week, known_at, is_profit_24h AS win FROM buys
+    UNION ALL SELECT 'z_bucket', CAST({_BUCKET} AS VARCHAR), week, known_at, is_profit_24h FROM buys
+), totals AS (
+    SELECT w.week AS week_start, question, value,
+           count(*) FILTER (WHERE known_at < w.week) AS past_evaluated,
+           100.0 * count(*) FILTER (WHERE known_at < w.week AND win)
+               / count(*) FILTER (WHERE known_at < w.week) AS past_win_rate,
+           count(*) FILTER (WHERE a.week = w.week) AS n_evaluated,
+           100.0 * count(*) FILTER (WHERE a.week = w.week AND win)
+               / nullif(count(*) FILTER (WHERE a.week = w.week), 0) AS win_rate_24h
+    FROM (SELECT DISTINCT week FROM buys) w, asked a
+    WHERE value IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE known_at < w.week) > 0
+)
+SELECT week_start, question, value,
+       CAST(rank() OVER (PARTITION BY week_start, question
+                         ORDER BY past_win_rate DESC, past_evaluated DESC) AS INTEGER) AS past_rank,
+       past_evaluated, past_win_rate, n_evaluated, win_rate_24h
+FROM totals"""
+)
+
+# Signals at a candle's first landing: gold over a copy of bronze as it was at each landing.
+SIGNALS_AS_FIRST_SEEN_SQL = with_gold(
+    f""", seen AS (
+    SELECT symbol, open_time, min(landed_at) AS seen_at FROM silver_typed GROUP BY 1, 2
+), moments AS (
+    SELECT DISTINCT symbol, seen_at, concat(symbol, ' ', seen_at) AS id FROM seen
+), copies AS (
+    SELECT t.* REPLACE (m.id AS symbol),
+           row_number() OVER (PARTITION BY m.id, t.open_time ORDER BY {COMPLETENESS_ORDER_SQL}) AS rn
+    FROM silver_typed t JOIN moments m ON t.symbol IS NOT DISTINCT FROM m.symbol AND t.landed_at <= m.seen_at
+), known AS (SELECT {SILVER_COLUMNS_SQL} FROM copies WHERE rn = 1),
+{gold_ctes("known", "live")}
+SELECT g.symbol, g.open_time, s.seen_at, l.signal AS live_signal, l.close AS live_close,
+       g.signal AS final_signal, g.close AS final_close
+FROM gold g
+JOIN seen s ON s.symbol IS NOT DISTINCT FROM g.symbol AND s.open_time = g.open_time
+JOIN live l ON l.symbol = concat(g.symbol, ' ', s.seen_at) AND l.open_time = g.open_time
+WHERE g.signal <> 'HOLD' OR l.signal <> 'HOLD'"""
+)

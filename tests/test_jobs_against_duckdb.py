@@ -74,6 +74,8 @@ JOBS = {
         reports.cross_frequency_by_volatility, reports_sql.CROSS_FREQUENCY_BY_VOLATILITY_SQL
     ),
     "golden_cross_edge": (reports.golden_cross_edge, reports_sql.GOLDEN_CROSS_EDGE_SQL),
+    "walk_forward_ranking": (reports.walk_forward_ranking, reports_sql.WALK_FORWARD_RANKING_SQL),
+    "signals_as_first_seen": (reports.signals_as_first_seen, reports_sql.SIGNALS_AS_FIRST_SEEN_SQL),
     "dashboard_extract": (reports.dashboard_extract, reports_sql.DASHBOARD_EXTRACT_SQL),
     "warehouse_tests": (series.warehouse_tests, series_sql.WAREHOUSE_TESTS_SQL),
     "dedup_trades": (ticks.dedup_trades, ticks_sql.DEDUP_TRADES_SQL),

@@ -6,11 +6,13 @@ does not read back to the bronze scan.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlekit.config import run_folder
 from candlekit.functions import millis_to_timestamp
-from candlekit.operators import first_seen, reports
+from candlekit.operators import first_seen, outcome_model, reports
 from candlekit.operators.bronze import type_bronze_rows
 from candlekit.plans import inputs
 
@@ -149,6 +151,33 @@ def signals_as_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_seen.signals_as_first_seen(typed, inputs.gold(spark, data_dir))
 
 
+def signal_outcome_model(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """How likely each BUY is to win at 24 hours, learned from signals decided before ``cutoff``
+    (by default the middle of gold's time span).
+
+    Stores the scored signals, the fitted model (``model``, for ``PipelineModel.load``) and its log
+    losses (``losses``) in one folder, and reads the scores back.
+    """
+    root = run_folder(spark, "outcome-model")
+    if cutoff is None:
+        opened = F.unix_micros(millis_to_timestamp("open_time"))
+        middle = F.timestamp_micros(F.floor((F.min(opened) + F.max(opened)) / 2).cast("bigint"))
+        cutoff = inputs.bronze(spark, data_dir).select(middle).scalar()
+    else:
+        cutoff = F.lit(cutoff).cast("timestamp")
+    found = outcome_model.outcome_signals(inputs.gold(spark, data_dir), cutoff)
+    found.write.parquet(f"{root}/signals")  # fitting reads them several times
+    signals = spark.read.schema(found.schema).parquet(f"{root}/signals")
+    model = outcome_model.fit_outcomes(signals)
+    if isinstance(model, PipelineModel):
+        model.save(f"{root}/model")
+    scored = outcome_model.score_outcomes(signals, model)
+    scored.write.parquet(f"{root}/scores")
+    scored = spark.read.schema(scored.schema).parquet(f"{root}/scores")
+    outcome_model.log_losses(scored).write.parquet(f"{root}/losses")
+    return scored
+
+
 def dashboard_extract(
     spark: SparkSession, data_dir: str, symbols=None, start_date=None, end_date=None
 ) -> DataFrame:

@@ -65,15 +65,17 @@ def _with_file_names(raw: DataFrame, folder: str) -> DataFrame:
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw landed kline files holding only the 12 wire columns, as the loaders upload them.
 
-    The file's path below ``path`` and its modification time become ``file_name`` and ``landed_at``.
+    Files in subfolders count. A file's path below ``path`` and its modification time become
+    ``file_name`` and ``landed_at``.
     """
-    return _with_file_names(spark.read.schema(schemas.WIRE).parquet(path), path)
+    reader = spark.read.schema(schemas.WIRE).option("recursiveFileLookup", True)
+    return _with_file_names(reader.parquet(path), path)
 
 
 def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The same as a stream of the files that keep landing in ``path``, for the streaming jobs."""
     reader = spark.readStream.schema(schemas.WIRE).option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_names(reader.parquet(path), path)
+    return _with_file_names(reader.option("recursiveFileLookup", True).parquet(path), path)
 
 
 MONTH = "month"

@@ -173,11 +173,11 @@ def test_gold_from_uploaded_files_and_from_landed_batches(spark, tmp_path):
     rows = (_rows("AAAUSDT", "backfill", "20250103_0000", range(40))
             + _rows("BBBUSDT", "daily_backup", "20250103_0000", range(30), close="2.5"))
     folder = tmp_path / "ZZZUSDT_files"  # the folder's name is no symbol
-    folder.mkdir()
+    (folder / "repairs").mkdir(parents=True)
     for batch in {r[-1] for r in rows}:
         own = [r[1:13] for r in rows if r[-1] == batch]
         table = pa.table(dict(zip(schemas.WIRE_FIELDS, map(list, zip(*own)), strict=True)))
-        pq.write_table(table, folder / f"{batch}.parquet")
+        pq.write_table(table, folder / ("repairs" if "daily" in batch else "") / f"{batch}.parquet")
     land_batch(_frame(spark, rows), str(tmp_path / "bronze"))
 
     files = refresh_warehouse(spark, read_landed_files(spark, str(folder)), str(tmp_path / "a"))

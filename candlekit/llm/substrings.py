@@ -8,6 +8,9 @@ where neighbouring ones join into the repeated paths, as spans of the document's
 A corpus has about as many edges as words. They travel as blocks of sorted numbers, which
 compress to about 8 bytes an edge, and each batch of documents sends an edge once, however
 many of its documents have it.
+
+Edges are told apart by 64-bit hashes and not compared word by word: over n edges, about
+n**2 / 2**65 pairs match by chance.
 """
 
 from __future__ import annotations

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from candlekit.plans.series_sql import COMPLETENESS_ORDER_SQL, SILVER_COLUMNS_SQL
+from candlekit.plans.series_sql import (
+    COMPLETENESS_ORDER_SQL,
+    GOLD_COLUMNS_SQL,
+    SILVER_COLUMNS_SQL,
+    gold_ctes,
+    silver_ctes,
+)
 
 # Each page's class: NULL reason for a decodable page.
 _CLASSIFIED = """classified AS (
@@ -147,3 +153,21 @@ UNION_FEEDS_SQL = (
     f"WITH {_DECODED},\n{_BACKFILL},\n{_HOURLY},\n{_DAILY}\n"
     "SELECT * FROM backfill UNION ALL SELECT * FROM hourly UNION ALL SELECT * FROM daily"
 )
+
+# Gold over the landed files and the three feeds' batches, which replace files of their name.
+_FILE_COLUMNS = "open_time, close_time, open, high, low, close, volume, quote_volume, num_trades, file_name"
+LAND_AND_REBUILD_SQL = f"""WITH {_DECODED},
+{_BACKFILL},
+{_HOURLY},
+{_DAILY},
+fresh AS (
+  SELECT *, 'bronze/ohlcv/' || batch || '.parquet' AS file_name
+  FROM (SELECT * FROM backfill UNION ALL SELECT * FROM hourly UNION ALL SELECT * FROM daily)
+), files AS (
+  SELECT {_FILE_COLUMNS}, landed_at FROM bronze_klines b
+  WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.file_name = b.file_name)
+  UNION ALL SELECT {_FILE_COLUMNS}, NULL FROM fresh
+),
+{silver_ctes("files")},
+{gold_ctes()}
+SELECT {GOLD_COLUMNS_SQL} FROM gold"""

@@ -12,9 +12,11 @@ from candlekit.sources.tables import (
     read_series_table,
     read_table,
     read_trades,
+    replace_landed_files,
     replace_months,
     stream_landed_files,
     table_path,
+    write_landed_files,
     write_series_table,
 )
 
@@ -30,8 +32,10 @@ __all__ = [
     "read_series_table",
     "read_table",
     "read_trades",
+    "replace_landed_files",
     "replace_months",
     "stream_landed_files",
     "table_path",
+    "write_landed_files",
     "write_series_table",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlekit import schemas
 from candlekit.schemas import StringType, StructField, StructType
-from candlekit.sources.versions import partition_name, read_partitions, write_partitions
+from candlekit.sources.versions import hadoop_folder, partition_name, read_partitions, write_partitions
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -78,6 +78,34 @@ def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int = 1
     return _with_file_names(reader.option("recursiveFileLookup", True).parquet(path), path)
 
 
+def write_landed_files(batches: DataFrame, folder: str) -> None:
+    """Write each batch as one file ``{batch}.parquet`` of the 12 wire columns, as the loaders
+    upload them, into ``folder``, which must be new. A batch without rows gives no file.
+
+    Spark writes all files in parallel; naming them takes one rename a file.
+    """
+    spark, staging = batches.sparkSession, f"{folder}/_unnamed"
+    (
+        batches.select("batch", *schemas.WIRE_FIELDS).repartition("batch")
+        .sortWithinPartitions("batch", "open_time").write.partitionBy("batch").parquet(staging)
+    )
+    unnamed, files = hadoop_folder(spark, staging)
+    for batch in files.listStatus(unnamed):
+        if batch.isDirectory():
+            name = batch.getPath().getName().removeprefix("batch=")
+            (part,) = files.listStatus(batch.getPath())
+            target, _ = hadoop_folder(spark, f"{folder}/{name}.parquet")
+            if not files.rename(part.getPath(), target):
+                raise RuntimeError(f"could not name the file of batch {name}")
+    files.delete(unnamed, True)
+
+
+def replace_landed_files(landed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """All rows of both, where a file of ``fresh`` stands for a landed file of the same name."""
+    kept = landed.join(fresh.select("file_name").distinct(), "file_name", "left_anti")
+    return kept.select(*landed.columns).unionByName(fresh)
+
+
 MONTH = "month"
 
 

@@ -23,6 +23,7 @@ JOBS = {
     "ingest_hourly": (landing.ingest_hourly, landing_sql.INGEST_HOURLY_SQL),
     "ingest_daily_repair": (landing.ingest_daily_repair, landing_sql.INGEST_DAILY_REPAIR_SQL),
     "union_feeds": (landing.union_feeds, landing_sql.UNION_FEEDS_SQL),
+    "land_and_rebuild": (landing.land_and_rebuild, landing_sql.LAND_AND_REBUILD_SQL),
     "scan_bronze": (bronze.scan_bronze, bronze_sql.SCAN_BRONZE_SQL),
     "symbol_from_file_name": (bronze.symbol_from_file_name, bronze_sql.SYMBOL_FROM_FILE_NAME_SQL),
     "landed_batches": (bronze.landed_batches, bronze_sql.LANDED_BATCHES_SQL),

@@ -198,3 +198,20 @@ def test_the_report_takes_chosen_symbols(spark, data_root):
     one = inputs.silver(spark, folder).where("symbol is not null").first().symbol
     shown = reports.report_filter(spark, folder, symbols=[one])
     assert [r.symbol for r in shown.select("symbol").distinct().collect()] == [one]
+
+
+def test_batches_become_files_that_replace_those_of_their_name(spark, tmp_path):
+    from candlekit import schemas
+    from candlekit.sources import read_landed_files, replace_landed_files, write_landed_files
+
+    rows = _rows("AAAUSDT", "backfill", "20250103_0000", range(5)) + _rows("BBBUSDT", "manual", "20250103_0000", range(3))
+    write_landed_files(_frame(spark, rows), str(tmp_path / "new"))
+    names = ["AAAUSDT_backfill_20250103_0000.parquet", "BBBUSDT_manual_20250103_0000.parquet"]
+    assert sorted(f.name for f in (tmp_path / "new").iterdir() if not f.name.startswith(".")) == names
+    assert pq.read_schema(tmp_path / "new" / names[0]).names == list(schemas.WIRE_FIELDS)
+
+    fresh = read_landed_files(spark, str(tmp_path / "new"))
+    write_landed_files(_frame(spark, rows[:2] + _rows("CCCUSDT", "manual", "20250103_0000", range(4))), str(tmp_path / "old"))
+    both = replace_landed_files(read_landed_files(spark, str(tmp_path / "old")), fresh)
+    counts = {r.file_name[:3]: r["count"] for r in both.groupBy("file_name").count().collect()}
+    assert counts == {"AAA": 5, "BBB": 3, "CCC": 4}

@@ -3,8 +3,10 @@
 A page becomes a tree of its block elements. Elements that say what they are (navigation,
 adverts, forms, comments) are left out. Every other node gets a density: characters per tag,
 lowered by the share of linked text. The node whose children have the largest densities in
-sum holds the article; parts beside it count as well if they are at least as dense as the
-sparsest node on the path from there up to the body.
+sum lies in the article, which is all of the outermost article or main element around it.
+Parts beside the article count as well if they are at least as dense as the sparsest node on
+the path from there up to the body. On a page without such an element nothing says where the
+article ends, so all parts count but those that are mostly links.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ BLOCKS = {
     "header", "hgroup", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *LEFT_OUT,
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in an element's class, id or role that say it is not the article.
 BOILERPLATE = {
     "ad", "ads", "adv", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb",
@@ -184,11 +187,19 @@ def main_text(html: str) -> str:
         path.append(node)
         node = node.parent
     least = min(node.density for node in path)
-    on_path = set(map(id, path[1:]))
+    marked = [node for node in path if node.name in ("article", "main")]
+    article = marked[-1] if marked else best
+    on_path = set(map(id, path[path.index(article) + 1 :]))
+
+    def belongs(node: Node) -> bool:
+        if node.density >= least:
+            return True
+        return not marked and (node.name in HEADINGS or 2 * node.linked <= node.chars)
+
     for node in nodes:
         up = node.parent
-        node.chosen = node is best or bool(up) and (
-            up.chosen or id(up) in on_path and id(node) not in on_path and node.density >= least
+        node.chosen = node is article or bool(up) and (
+            up.chosen or id(up) in on_path and id(node) not in on_path and belongs(node)
         )
     return "\n".join(text for node, text in blocks if node.chosen or id(node) in on_path)
 

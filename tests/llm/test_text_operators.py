@@ -204,6 +204,18 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(page) == "A title\nFirst & second line\nCafé\none\ntwo"
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_every_part_of_the_article(around):
+    long, short = ["long " * 60] * 5, ["short " * 33] * 5
+    parts = [["A heading"], ["A lead."], long, short, ["one", "two"]]
+    inner = "<h1>A heading</h1><p>A lead.</p>" + "".join(
+        "<section>" + "".join(f"<p>{text}</p>" for text in part) + "</section>" for part in (long, short)
+    ) + "<ul><li>one<li>two</ul>"
+    links = "<div>" + "<a href=/>Elsewhere</a> " * 9 + "</div>"
+    page = f"<body>{links}<{around}>{inner}</{around}><footer>us</footer></body>"
+    assert html_text.main_text(page).split("\n") == [text.strip() for part in parts for text in part]
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<", "<p", "<div class=\"x", "<nav>menu</nav>", "<!-- open", "</p></div>"])
 def test_pages_without_an_article_do_not_fail(page):
     assert isinstance(html_text.main_text(page), str)

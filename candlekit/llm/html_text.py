@@ -1,12 +1,13 @@
 """The main text of web pages, by composite text density.
 
 A page becomes a tree of its block elements. Elements that say what they are (navigation,
-adverts, forms, comments) are left out. Every other node gets a density: characters per tag,
-lowered by the share of linked text. The node whose children have the largest densities in
-sum lies in the article, which is all of the outermost article or main element around it.
-Parts beside the article count as well if they are at least as dense as the sparsest node on
-the path from there up to the body. On a page without such an element nothing says where the
-article ends, so all parts count but those that are mostly links.
+adverts, forms, comments) are left out, unless they hold the article. Every other node gets a
+density: characters per tag, lowered by the share of linked text. The node whose children
+have the largest densities in sum lies in the article, which is all of the outermost article
+or main element around it. Parts beside the article count as well if they are at least as
+dense as the sparsest node on the path from there up to the body. On a page without such an
+element nothing says where the article ends, so all parts count but those that are mostly
+links.
 """
 
 from __future__ import annotations
@@ -39,12 +40,12 @@ VOID = {
     "source", "track", "wbr",
 }
 LEFT_OUT = {
-    "head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "menu",
+    "head", "nav", "footer", "aside", "button", "select", "template", "svg", "menu",
     "dialog", "canvas", "object", "audio", "video", "datalist",
 }
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div",
-    "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
+    "dl", "dt", "fieldset", "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hgroup", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *LEFT_OUT,
 }
@@ -57,6 +58,8 @@ BOILERPLATE = {
     "pagination", "popup", "promo", "promotion", "related", "replies", "search", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: "has-sidebar" and "no-comments" speak of what an element holds, not of what it is.
+HOLDS = re.compile(r"(?<![^\s\"'])(?:has|no|with|without)[-_][^\s\"']*")
 #: An opening tag ends an open element of these kinds.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -65,29 +68,76 @@ CLOSES = {
 
 
 class Node:
-    __slots__ = ("parent", "name", "dropped", "chars", "linked", "tags", "links", "total", "density", "chosen")
+    __slots__ = (
+        "parent", "name", "dropped", "doubted", "chars", "linked", "tags", "links", "total", "density", "chosen",
+    )
 
-    def __init__(self, parent: Node | None, name: str, dropped: bool):
-        self.parent, self.name, self.dropped = parent, name, dropped
+    def __init__(self, parent: Node | None, name: str, dropped: bool, doubted: bool):
+        self.parent, self.name, self.dropped, self.doubted = parent, name, dropped, doubted
         self.chars = self.linked = self.tags = self.links = 0
         self.total = self.density = 0.0
         self.chosen = False
 
 
-def _says_boilerplate(name: str, attributes: str, inside: set[str]) -> bool:
+def _is_left_out(name: str, attributes: str, inside: set[str]) -> bool:
     if name in LEFT_OUT or (name == "header" and not inside & {"article", "main"}):
         return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    if HIDDEN.search(attributes):
+    return name not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+
+
+def _is_doubted(name: str, attributes: str) -> bool:
+    """Whether it is a form or named like boilerplate, which wrappers of a whole page can be too."""
+    if name == "form":
         return True
-    words = (w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()))
-    return not BOILERPLATE.isdisjoint(words)
+    if not attributes or name in ("html", "body", "main"):
+        return False
+    values = (HOLDS.sub("", value.lower()) for value in NAMES.findall(attributes))
+    return not BOILERPLATE.isdisjoint(w for value in values for w in re.split(r"[^a-z]+", value))
+
+
+def _drop_doubted(nodes: list[Node]) -> None:
+    """Drop the doubted elements and all in them, except those that hold the page's article.
+
+    That is a main element; an article, if none stands outside doubted elements; or over half
+    of the page's unlinked text, if that is not just longer than the article beside it. Text
+    inside a further doubted element counts for that one alone. An article named like a
+    comment does not count as one, but is only dropped with what is around it.
+    """
+    nodes = [node for node in nodes if not node.dropped]
+    plain = {id(node): max(node.chars - node.linked, 0) for node in nodes}
+    half = sum(plain.values()) / 2
+    articles = {id(node) for node in nodes if node.name == "article" and not node.doubted}
+    for node in reversed(nodes[1:]):
+        if not node.doubted:
+            plain[id(node.parent)] += plain[id(node)]
+        if id(node) in articles:
+            articles.add(id(node.parent))
+    outside, within, standing = {id(nodes[0])}, set(), False
+    for node in nodes[1:]:
+        marked = node.name in ("article", "main")
+        if marked or id(node.parent) in within:
+            within.add(id(node))
+        if id(node.parent) in outside and not node.doubted:
+            outside.add(id(node))
+            standing = standing or marked and plain[id(node)] > 0
+    kept = set()
+    for node in reversed(nodes[1:]):
+        own = id(node)
+        most = node.doubted and plain[own] > half
+        if standing:
+            holds = most and (own in within or own in articles)
+        else:
+            holds = most or own in articles
+        if holds or own in kept or node.name == "main":
+            kept |= {own, id(node.parent)}
+    for node in nodes[1:]:
+        doubted = node.doubted and node.name != "article" and id(node) not in kept
+        node.dropped = node.parent.dropped or doubted
 
 
 def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """The page's block elements in page order, and its text blocks with their elements."""
-    root = Node(None, "", False)
+    root = Node(None, "", False, False)
     nodes, stack, blocks = [root], [root], []
     open_names: Counter[str] = Counter()
     run: list[str] = []
@@ -145,13 +195,16 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
                     close({"tr"})
             parent = stack[-1]
             inside = {k for k in ("article", "main") if open_names[k]}
-            node = Node(parent, name, parent.dropped or _says_boilerplate(name, attributes, inside))
+            dropped = parent.dropped or _is_left_out(name, attributes, inside)
+            node = Node(parent, name, dropped, not dropped and _is_doubted(name, attributes))
             nodes.append(node)
             if name not in VOID and not attributes.endswith("/"):
                 stack.append(node)
                 open_names[name] += 1
     end_block()
-    return nodes, blocks
+    if any(node.doubted for node in nodes):
+        _drop_doubted(nodes)
+    return nodes, [(node, text) for node, text in blocks if not node.dropped]
 
 
 def _weigh(nodes: list[Node]) -> None:

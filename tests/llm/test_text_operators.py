@@ -216,6 +216,25 @@ def test_main_text_keeps_every_part_of_the_article(around):
     assert html_text.main_text(page).split("\n") == [text.strip() for part in parts for text in part]
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="layout has-sidebar"', 'div class="content no-comments"', 'div class="sidebar-layout"',
+    'form action="/page.aspx"', 'form><div class="widget"',
+])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_a_wrapper_named_like_boilerplate_does_not_hide_the_article(wrapper, inner):
+    page = f"""<body><{wrapper}><nav><a href=/>Home</a></nav><{inner}><h1>A heading</h1><p>The text of the page.</p>
+    <select><option>one</select><button>Send</button></{inner}>
+    <div class="sidebar">Also</div><ol class="comments"><li class="comment">Nice!</ol></div></form></body>"""
+    assert html_text.main_text(page) == "A heading\nThe text of the page."
+
+
+def test_articles_among_comments_and_related_pages_stay_out():
+    page = """<div class="ad">Far longer than all of the article</div><article><p>Short.</p></article><div class="related"><article><p>Other</p></article></div>
+    <ol id="comments"><li class="comment"><article class="comment-body"><p>First!</p></article>
+    <li class="comment"><article class="comment-body"><p>Second!</p></article></ol>"""
+    assert html_text.main_text(page) == "Short."
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<", "<p", "<div class=\"x", "<nav>menu</nav>", "<!-- open", "</p></div>"])
 def test_pages_without_an_article_do_not_fail(page):
     assert isinstance(html_text.main_text(page), str)

@@ -13,6 +13,8 @@ from array import array
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: Not in the ranks; its id follows theirs. A text that holds it gets that one id for it.
+END_OF_TEXT = "<|endoftext|>"
 REMEMBERED = 300_000  # words, near 60 MB
 #: A space before more white space, or at the end, does not start a word.
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
@@ -27,7 +29,8 @@ class Encoder(dict):
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, lines)}
-        self.tokens = ranks
+        self.end_of_text = max(ranks.values()) + 1
+        self.tokens = ranks | {END_OF_TEXT.encode(): self.end_of_text}
         self.plain = tiktoken.Encoding(
             "corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -37,8 +40,10 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian uint32 bytes. Names of special tokens in a text
-        are ordinary text."""
+        """The text's ids as little-endian uint32 bytes."""
+        if END_OF_TEXT in text:
+            mark = array("I", [self.end_of_text]).tobytes()
+            return mark.join(map(self.encode, text.split(END_OF_TEXT)))
         if LOOSE_SPACE.search(text):
             return array("I", self.plain(text)).tobytes()
         if len(self) > REMEMBERED:

@@ -94,6 +94,17 @@ def test_packing_restores_every_document(docs):
     assert max(sequences.values()) <= 64
 
 
+def test_packing_knows_the_end_of_text_token(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    mark = "<|endoftext|>"
+    texts = ["a<|endoftext|>b", mark, f"{mark}{mark} one  {mark}\n two {mark}", f"<{mark}>. <|endoftext |>", "<|ENDOFTEXT|>"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = packing.pack_documents(table.coalesce(1), f"{folder}/byte_bpe_50k.tiktoken").collect()
+    ids = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], "<u4") for t in texts]
+    assert [(p.doc_tokens, p.ids_crc32) for p in found] == [(len(x), zlib.crc32(x.tobytes())) for x in ids]
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(50):

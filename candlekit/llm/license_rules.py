@@ -17,7 +17,7 @@ BASE_PHRASES = {
 ROOTS = (
     "licen", "public domain", "creative commons", "cc by", "cc0", "copyright", "copyleft",
     "permission", "redistribution", "warranty", "all rights", "same terms as", "openrail",
-    "open source agreement", "non commercial use", "cecill", "no attribution", "w3c software",
+    "open rail", "nasa open source", "non commercial use", "cecill", "no attribution", "w3c software",
     "datenlizenz",
 )
 
@@ -95,7 +95,7 @@ cc-by-3.0 | cc by | cc by 3 0( unported)?
 cc-by-2.5 | cc by | cc by 2 5
 cc-by-2.0 | cc by | cc by 2 0
 cc0-1.0 | cc0 | cc0 1 0( universal)?
-cc0-1.0 | cc0 | (cc0|creative commons zero) public domain dedication
+cc0-1.0 | public domain dedication | (cc0|creative commons zero) public domain dedication
 cc-by-nc-nd | creative commons attribution | creative commons attribution non ?commercial no ?deriv(ative)?s?( works)?( [234] [05])?( international| unported)?( public)?( license)?
 cc-by-nc-sa | creative commons attribution | creative commons attribution non ?commercial share ?alike( [234] [05])?( international| unported)?( public)?( license)?
 cc-by-nc | creative commons attribution | creative commons attribution non ?commercial( [234] [05])?( international| unported)?( public)?( license)?
@@ -106,8 +106,8 @@ cc-by-3.0 | creative commons attribution | creative commons attribution 3 0( unp
 cc-by-2.0 | creative commons attribution | creative commons attribution 2 0( generic)?( license)?
 cc-by | creative commons attribution | creative commons attribution( public)?( license)?
 cc0-1.0 | creative commons zero | creative commons zero( v?1 0( universal)?)?
-cc-by-nc-nd | creative commons | creativecommons org licenses by nc nd [1-4] [05]|creative commons by nc nd
-cc-by-nc-sa | creative commons | creativecommons org licenses by nc sa [1-4] [05]|creative commons by nc sa
+cc-by-nc-nd | creative commons | creative commons by nc nd
+cc-by-nc-sa | creative commons | creative commons by nc sa
 cc-by-nc | creative commons | creative commons by nc
 cc-by-nd | creative commons | creative commons by nd
 cc-by-sa | creative commons | creative commons by sa
@@ -146,12 +146,14 @@ bsd-0-clause | zero clause bsd license | (bsd )?zero clause bsd license
 bsd-0-clause | license 0bsd | license 0bsd
 bsd-3-clause | license bsd 3 | license bsd 3 clause
 bsd-2-clause | license bsd 2 | license bsd 2 clause
-bsd | bsd license | (the )?bsd (style )?license
+bsd | bsd license | (the )?bsd license
+bsd | bsd style license | (the )?bsd style license
 isc | permission to use copy modify | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 isc | isc license | (the )?isc license
 hpnd | permission to use copy modify | permission to use copy modify (and )?distribute( and sell)? this software and its documentation for any purpose (and without fee )?is hereby granted
 zlib | this software is provided as is without any express or implied warranty | this software is provided as is without any express or implied warranty in no event will the authors be held liable
-zlib | zlib license | (the )?zlib( libpng)? license
+zlib | zlib license | (the )?zlib license
+zlib | zlib libpng license | (the )?zlib libpng license
 libpng | libpng license | (the )?libpng license
 mpl-2.0 | mozilla public license | (subject to the terms of the )?mozilla public license (version |v )?2( 0)?
 mpl-1.1 | mozilla public license | mozilla public license (version |v )?1 1
@@ -194,7 +196,8 @@ beerware | beer ware license | (the )?beer ware license( revision 42)?
 psf-2.0 | python software foundation license | python software foundation license( agreement)?( version 2)?
 python-2.0 | python license | (the )?python license( 2 0)?
 php-3.01 | php license | (the )?php license( version 3 0 ?1)?
-ruby | ruby license | (the )?ruby license|same license as ruby
+ruby | ruby license | (the )?ruby license
+ruby | same license as ruby | same license as ruby
 perl | same terms as perl | (license |licensed )?under the same terms as perl( itself)?( license)?
 ofl-1.1 | open font license | (sil )?open font license( (version |v )?1 1)?
 ofl-1.0 | open font license | (sil )?open font license (version |v )?1 0
@@ -215,7 +218,7 @@ curl | curl license | (the )?curl license
 postgresql | postgresql licen | (the )?postgresql licen[cs]e
 sleepycat | sleepycat license | (the )?sleepycat license
 vim | vim license | (the )?vim license
-ncsa | ncsa open source license | (university of illinois )?(ncsa )?open source license
+ncsa | open source license | (university of illinois (ncsa )?|ncsa )open source license
 ecl-2.0 | educational community license | educational community license( (version |v )?2 0)?
 upl-1.0 | universal permissive license | universal permissive license( (version |v )?1 0)?
 mulanpsl-2.0 | mulan permissive software license | mulan permissive software license( (version |v )?2)?
@@ -228,17 +231,19 @@ cdla-sharing-1.0 | community data license agreement | community data license agr
 ogl-uk-3.0 | open government licen | open government licen[cs]e( v?3 0)?
 etalab-2.0 | licence ouverte | licence ouverte( open licence)?( (version |v )?2 0)?
 dl-de-by-2.0 | datenlizenz | datenlizenz deutschland namensnennung( version)?( 2 0)?
-openrail-m | openrail | (creativeml |bigscience )?(open rail|openrail)( ?m)? license
-openrail | responsible ai license | responsible ai licen[cs]e
+openrail-m | openrail | (creativeml |bigscience )?openrail( ?m)? license
+openrail-m | open rail | (creativeml |bigscience )?open rail( ?m)? license
+openrail | responsible ai licen | responsible ai licen[cs]e
 llama-community | community license agreement | llama [234]( [1-3])? community license agreement
 gemma-terms | gemma license | gemma license
 free-art-1.3 | free art license | free art license( 1 3)?
 artlibre | licence art libre | licence art libre( 1 3)?
-against-drm | against drm license | against drm( 2 0)? license
+against-drm | against drm license | against drm license
+against-drm | against drm 2 0 license | against drm 2 0 license
 json | json license | (the )?json license
 xfree86-1.1 | xfree86 license | xfree86 license( 1 1)?
 fair | fair license | (the )?fair license
-nasa-1.3 | nasa open source agreement | nasa open source (software )?agreement( 1 3)? license
+nasa-1.3 | nasa open source | nasa open source (software )?agreement( 1 3)? license
 intel-simplified | intel simplified software license | intel simplified software license
 sgi-b-2.0 | sgi free software license b | sgi free software license b( 2 0)?
 zpl-2.1 | zope public license | zope public license( (version |v )?2 [01])?
@@ -252,11 +257,12 @@ commercial | commercial license | (under a |under the )?commercial license
 non-commercial | non commercial use only | (licensed )?for non commercial use only( license)?
 public-domain | public domain | (released |dedicated |placed )?(in|into|to) the public domain
 copyleft | copyleft license | (strong |weak )?copyleft license
-reprint-permission | reprinted with permission | reprinted with( the)? permission( of the (author|publisher))?
-no-copying | without written permission | (may not|must not|cannot) be (reproduced|copied|distributed)( or [a-z]+)? without (prior )?written permission
+reprint-permission | reprinted with permission | reprinted with permission( of the (author|publisher))?
+reprint-permission | reprinted with the permission | reprinted with the permission( of the (author|publisher))?
+no-copying | written permission | (may not|must not|cannot) be (reproduced|copied|distributed)( or [a-z]+)? without (prior )?written permission
 warranty-disclaimer | without warranty of any kind | provided as is without warranty of any kind
 licensed-from | under license from | used under license from
-see-license | see the license | see the licen[cs]e (file )?for (the )?(details|specific language governing permissions)
+see-license | see the licen | see the licen[cs]e (file )?for (the )?(details|specific language governing permissions)
 """
 
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import re
 import zlib
+from re import _parser
 
 import numpy as np
 import pytest
@@ -77,6 +78,45 @@ def test_every_license_keyword_has_a_root():
     assert all(any(root in keyword for root in license_rules.ROOTS) for _, keyword, _ in license_rules.signatures())
 
 
+def forms(parsed):
+    """Texts that a parsed expression matches: every alternative, with and without each optional part."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts = [chr(value)]
+            case "ANY":
+                parts = ["-"]
+            case "IN":
+                parts = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value]
+            case "SUBPATTERN":
+                parts = forms(value[-1])
+            case "BRANCH":
+                parts = [text for branch in value[1] for text in forms(branch)]
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                parts = {text * n for text in forms(value[2]) for n in (value[0], max(value[0], 1))}
+        found = [text + part for text in found for part in parts]
+    return found
+
+
+def test_every_form_of_a_license_signature_has_its_keyword_and_a_root():
+    assert not [
+        (keyword, text) for _, keyword, expression in license_rules.signatures() for text in forms(_parser.parse(expression))
+        if keyword not in text or not any(root in text for root in license_rules.ROOTS)
+    ]
+
+
+def test_licenses_are_found_in_their_less_usual_forms(spark):
+    texts = {
+        "May not be reproduced without prior written permission.": "no-copying", "The same license as Ruby": "ruby",
+        "BigScience Open RAIL-M License": "openrail-m", "Against DRM 2.0 license": "against-drm",
+        "a BSD-style license": "bsd", "University of Illinois Open Source License": "ncsa", "an open source license": "",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_report(table).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_packing_restores_every_document(docs):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from candlekit.config import checkpoint_root
@@ -50,7 +51,10 @@ def fingerprint(text: bytes, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, print) with the fingerprint as a signed 64-bit number; 0 for a text without words."""
+    """(key, print) with the fingerprint as a signed 64-bit number; 0 for a text without words.
+    A key of several fields is a struct."""
+    kind = docs.select(key).schema[0].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "bigint"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +62,7 @@ def fingerprints(docs: DataFrame, words: int = 4, key: str = "doc_id", text: str
             prints = np.fromiter((fingerprint(t or b"", words) for t in texts), dtype="<u8", count=len(batch))
             yield pa.record_batch([batch.column(0), pa.array(prints.view("<i8"))], names=[key, "print"])
 
-    return docs.select(F.col(key).cast("bigint"), text).mapInArrow(hashed, f"`{key}` bigint, print bigint")
+    return docs.select(F.col(key).cast(kind), text).mapInArrow(hashed, f"`{key}` {kind}, print bigint")
 
 
 class Links:

@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, folder), where ``docs`` has the columns of the ``documents``
 table and ``folder`` holds the other tables, and all but the last return documents again.
-Documents with a NULL id stay, since no decision can name them. Where rows share an id, they
-leave as copies only if each of them is one, so no text is lost with its copy's id.
+Decisions name a row by its id and its text, so rows without an id or with a shared one are
+judged each by what they say. Of a group of copies one row stays, also if none has an id.
 """
 
 from __future__ import annotations
@@ -13,21 +13,35 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlekit.config import run_folder
+from candlekit.config import checkpoint_root, run_folder
 from candlekit.llm import decontamination, exact_dedup, packing, simhash, toxicity
 
 TOXIC = 0.7
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is among ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _digest(text: Column) -> Column:
+    """SHA-256 of a text; NULL counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def _without_copies(docs: DataFrame, groups: DataFrame, stays: Column) -> DataFrame:
-    """``docs`` less the ids of ``groups`` of which no row ``stays``."""
-    copies = groups.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where(~F.col("stays"))
-    return _without(docs, copies)
+def _without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` less its copies, where ``groups`` has for each row its ``id``, the ``digest``
+    of its text and whether it ``stays``. Of rows that agree in id and text one stays."""
+    checkpoint_root(docs.sparkSession)
+    copies = (
+        groups.groupBy("id", "digest").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
+        .where("n > 1 or not stays").checkpoint()
+    )
+    same = docs["doc_id"].eqNullSafe(copies["id"]) & (_digest(docs["text"]) == copies["digest"])
+    single = docs.join(copies, same, "left_anti")
+    repeated = copies.where("stays")
+    if repeated.isEmpty():
+        return single
+    one_each = (
+        docs.join(repeated, same, "left_semi").withColumn("_digest", _digest(F.col("text")))
+        .dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    )
+    return single.union(one_each)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,18 +53,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of identical texts, keep the document with the largest id."""
-    return _without_copies(docs, exact_dedup.exact_groups(docs, keep="largest"), F.col("kept"))
+    groups = exact_dedup.exact_groups(docs, keep="largest")
+    return _without_copies(docs, groups.select(
+        F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("digest"), F.col("kept").alias("stays")
+    ))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by close fingerprints, keep the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, words=4, radius=4)
-    return _without_copies(docs, groups, F.col("doc_id") == F.col("component_id"))
+    row = F.struct(  # in this order, a row without an id is the smallest only among its like
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), _digest(F.col("text")).alias("digest")
+    )
+    groups = simhash.near_duplicates(docs.select(row.alias("row"), "text"), words=4, radius=4, key="row")
+    return _without_copies(docs, groups.select(
+        "row.id", "row.digest", F.col("row").eqNullSafe(F.col("component_id")).alias("stays")
+    ))
 
 
 def drop_test_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold items of the benchmark."""
-    return _without(docs, decontamination.leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    """Leave out documents that hold items of the benchmark.
+
+    Rows are named by a 64-bit hash of id and text. Over n rows with m leaks, about n * m / 2^64
+    others share the hash of a leak: 0.0005 for 10^10 rows and 10^6 leaks.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    tests = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontamination.leaks(docs.select(row.alias("row"), "text"), tests, key="row")
+    leaked = found.select("row").distinct()
+    return docs.join(leaked, row == leaked["row"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

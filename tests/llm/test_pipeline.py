@@ -39,3 +39,27 @@ def test_a_text_does_not_leave_with_a_copy_that_shares_its_id(spark):
     for name in ("exact duplicates", "near duplicates"):
         left = {r.text for r in stages[name](spark, own, FOLDER).collect()}
         assert left == {"one text", "a copied text", "one more text"}
+
+
+def test_rows_without_an_id_are_judged_by_their_text(spark):
+    test = spark.read.parquet(f"{FOLDER}/benchmark.parquet").first().text
+    long = " ".join(f"word{i}" for i in range(400))
+    own = spark.createDataFrame([
+        (None, "one text"), (None, "one text"), (None, "a text with an id"), (7, "a text with an id"),
+        (8, "twice the same row"), (8, "twice the same row"), (None, None), (None, ""),
+        (None, long), (None, f"{long} more"), (None, f"start {test} end"), (9, f"{test} end"), (9, "shares an id"),
+    ], "doc_id bigint, text string")
+    texts = [(r.doc_id, r.text or "") for r in own.collect()]
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(name):
+        return sorted(((r.doc_id, r.text or "") for r in stages[name](spark, own, FOLDER).collect()), key=repr)
+
+    distinct = sorted(set(texts) - {(None, "a text with an id")}, key=repr)
+    assert left("exact duplicates") == distinct
+    near = left("near duplicates")
+    assert len([text for _, text in near if text.startswith(long)]) == 1
+    assert [row for row in near if test not in row[1] and long not in row[1]] == [
+        row for row in distinct if test not in row[1] and long not in row[1]
+    ]
+    assert left("benchmark leaks") == sorted((row for row in texts if test not in row[1]), key=repr)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit.llm import (
-    decontamination, exact_dedup, html_text, language, licenses, packing, quality, simhash,
-    substrings, toxicity,
+    decontamination, exact_dedup, fill_in_middle, html_text, language, licenses, packing, quality,
+    simhash, substrings, toxicity, vector_search,
 )
 
 
@@ -88,3 +88,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least four fifths of a test item in runs of 5 words or more."""
     return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:
+    """The five most similar vectors of each whose id is divisible by ``every``, among all."""
+    vectors = _table(spark, folder, "embeddings")
+    steps = vectors.select("vec_id", vector_search.whole_steps(F.col("embedding")).alias("steps"))
+    return vector_search.most_similar(steps.where(F.col("vec_id") % every == 0), steps, k=5, vector="steps")
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was rearranged for filling in its middle, with digests of the new text
+    and of the original restored from it."""
+    turned = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return turned.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text("output", "form"), 256).alias("restored_sha256"),
+    )

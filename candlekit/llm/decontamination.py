@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlekit.llm.text_arrays import ALPHANUMERIC, chains, find_words, slices, text_bytes, whole_runs
+from candlekit.config import checkpoint_root
+from candlekit.llm.text_arrays import ALPHANUMERIC, Words, chains, find_words, slices, text_bytes, whole_runs
 
 BLOCK_CHARS = 16 << 20  # test text broadcast at once
 FILTER_BITS = 20
@@ -38,16 +39,23 @@ class Seeds:
     present: np.ndarray
 
     @classmethod
-    def of(cls, ids: list, texts: pa.Array, length: int) -> Seeds:
+    def of(cls, ids: list, texts: pa.Array, least: int) -> list[Seeds]:
+        """Runs of ``least`` words, and for items that have fewer, all their words as one run."""
         found = find_words(*text_bytes(texts), ALPHANUMERIC)
-        runs = np.flatnonzero(whole_runs(found.first, length))
-        hashes = chains(found.hashes, length)[runs]
-        order = np.argsort(hashes, kind="stable")
-        item = found.texts()[runs]
-        present = np.zeros(1 << FILTER_BITS, dtype=bool)
-        present[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        words = np.split(found.hashes, found.first[1:-1])
-        return cls(length, ids, words, hashes[order], item[order], (runs - found.first[item])[order], present)
+        words, sizes = np.split(found.hashes, found.first[1:-1]), np.diff(found.first)
+        made = []
+        for length in np.unique(np.minimum(sizes[sizes > 0], least)).tolist():
+            runs = np.flatnonzero(whole_runs(found.first, length))
+            runs = runs[np.minimum(sizes, least)[found.texts()[runs]] == length]
+            hashes = chains(found.hashes, length)[runs]
+            order = np.argsort(hashes, kind="stable")
+            item = found.texts()[runs]
+            present = np.zeros(1 << FILTER_BITS, dtype=bool)
+            present[hashes >> np.uint64(64 - FILTER_BITS)] = True
+            made.append(cls(
+                length, ids, words, hashes[order], item[order], (runs - found.first[item])[order], present
+            ))
+        return made
 
     def meet(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index in ``hashes``, index of a seed) for every pair with equal hashes."""
@@ -93,13 +101,15 @@ def leaks(
     """(key, test_key, share, tiles) for each document that holds a test item.
 
     ``share`` is the part of the item's words that tiles of at least ``least_words`` words
-    cover; pairs below ``least_share`` are left out. Case and punctuation are ignored. Items
-    with fewer than ``least_words`` words, NULL included, match nothing, and so do NULL or
-    empty documents. Repeated rows on either side give a row each.
+    cover; pairs below ``least_share`` are left out. Case and punctuation are ignored. An item
+    with fewer than ``least_words`` words must stand in the document as a whole. NULL and empty
+    texts match nothing on either side. Documents of any length are searched whole, and repeated
+    rows on either side give a row each.
 
     Test items are sent to the executors in blocks of about ``BLOCK_CHARS`` characters, each
-    held against all documents.
+    held against all documents before the next one is read.
     """
+    checkpoint_root(docs.sparkSession)
     items = tests.select(F.col(test_key).cast("bigint").alias("item"), F.coalesce(F.lower(test_text), F.lit("")).alias("words"))
     total = items.agg(F.sum(F.length("words"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
@@ -125,13 +135,21 @@ def leaks(
                             ]),
                         )
 
-        return docs.select(F.col(key).cast("bigint"), F.lower(text).alias("text")).mapInArrow(search, fields)
+        texts = docs.select(F.col(key).cast("bigint"), F.lower(text).alias("text"))
+        found = texts.mapInArrow(search, fields).checkpoint()
+        seeds.destroy()
+        return found
 
     return reduce(DataFrame.union, map(searched, range(blocks)))
 
 
-def _search(rows: pa.RecordBatch, seeds: Seeds, least_share: float) -> Iterator[tuple]:
+def _search(rows: pa.RecordBatch, known: list[Seeds], least_share: float) -> Iterator[tuple]:
     words = find_words(*text_bytes(rows.column(1)), ALPHANUMERIC)
+    for seeds in known:
+        yield from _tiled(rows.column(0), words, seeds, least_share)
+
+
+def _tiled(keys: pa.Array, words: Words, seeds: Seeds, least_share: float) -> Iterator[tuple]:
     at, seed = seeds.meet(chains(words.hashes, seeds.length))
     inside = whole_runs(words.first, seeds.length)[at]
     at, seed = at[inside], seed[inside]
@@ -146,4 +164,4 @@ def _search(rows: pa.RecordBatch, seeds: Seeds, least_share: float) -> Iterator[
             tiles = tile(own, test, at[group] - words.first[d], seeds.at[seed[group]], seeds.length)
             share = sum(n for _, _, n in tiles) / len(test)
             if share >= least_share:
-                yield rows.column(0)[d].as_py(), seeds.ids[item], share, len(tiles)
+                yield keys[d].as_py(), seeds.ids[item], share, len(tiles)

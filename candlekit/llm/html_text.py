@@ -31,7 +31,9 @@ TAG = re.compile(
     re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
+QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)")
+UNSEEN = re.compile(r"""(?:^|\s)style\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)\bdisplay\s*:\s*none""")
 
 #: Their content is text up to the end tag, not markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "xmp", "noembed", "noframes"}
@@ -58,6 +60,13 @@ BOILERPLATE = {
     "pagination", "popup", "promo", "promotion", "related", "replies", "search", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Inside an article, a name says so only if the rest of it is one of these: "related-links"
+#: are not part of the text, "related-work" is.
+PARTS_OF_A_PAGE = {
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "content",
+    "footer", "form", "group", "icons", "inline", "inner", "item", "items", "link", "links", "list", "media",
+    "outer", "panel", "posts", "row", "section", "signup", "slot", "thread", "top", "unit", "wrap", "wrapper",
+}
 #: "has-sidebar" and "no-comments" speak of what an element holds, not of what it is.
 HOLDS = re.compile(r"(?<![^\s\"'])(?:has|no|with|without)[-_][^\s\"']*")
 #: An opening tag ends an open element of these kinds.
@@ -79,20 +88,32 @@ class Node:
         self.chosen = False
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an attribute hides the element; other attributes may hold the same words."""
+    lowered = attributes.lower()
+    if "hidden" in lowered and HIDDEN.search(QUOTED.sub('""', lowered)):
+        return True
+    return "none" in lowered and bool(UNSEEN.search(lowered))
+
+
 def _is_left_out(name: str, attributes: str, inside: set[str]) -> bool:
     if name in LEFT_OUT or (name == "header" and not inside & {"article", "main"}):
         return True
-    return name not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+    return name not in ("html", "body", "article", "main") and _is_hidden(attributes)
 
 
-def _is_doubted(name: str, attributes: str) -> bool:
+def _is_doubted(name: str, attributes: str, inside: set[str]) -> bool:
     """Whether it is a form or named like boilerplate, which wrappers of a whole page can be too."""
     if name == "form":
         return True
-    if not attributes or name in ("html", "body", "main"):
+    if not attributes or name in ("html", "body", "main") or name in HEADINGS:
         return False
-    values = (HOLDS.sub("", value.lower()) for value in NAMES.findall(attributes))
-    return not BOILERPLATE.isdisjoint(w for value in values for w in re.split(r"[^a-z]+", value))
+    for value in NAMES.findall(attributes):
+        for own in HOLDS.sub("", value.lower()).split():
+            words = set(re.findall("[a-z]+", own))
+            if words & BOILERPLATE and ("article" not in inside or words <= BOILERPLATE | PARTS_OF_A_PAGE):
+                return True
+    return False
 
 
 def _drop_doubted(nodes: list[Node]) -> None:
@@ -196,7 +217,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             parent = stack[-1]
             inside = {k for k in ("article", "main") if open_names[k]}
             dropped = parent.dropped or _is_left_out(name, attributes, inside)
-            node = Node(parent, name, dropped, not dropped and _is_doubted(name, attributes))
+            node = Node(parent, name, dropped, not dropped and _is_doubted(name, attributes, inside))
             nodes.append(node)
             if name not in VOID and not attributes.endswith("/"):
                 stack.append(node)

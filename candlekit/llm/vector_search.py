@@ -52,13 +52,21 @@ def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate((parts.mean(2), parts.std(2)), axis=1) * size**0.5
 
 
+def products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner product of row ``i`` of ``a`` and row ``j`` of ``b`` for each pair. Where the pairs
+    are many of those possible, a full matrix of products is faster."""
+    if len(i) * 16 > len(a) * len(b):
+        return (a @ b.T)[i, j]
+    return np.einsum("ij,ij->i", a[i], b[j])
+
+
 class Search:
     """The ``k`` best vectors of each query so far."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray, k: int):
         self.ids, self.rows, self.k = ids, rows, k
         self.levels = [segment_statistics(rows, n) for n in SEGMENTS]
-        self.norms = np.sqrt((rows.astype(float) ** 2).sum(1))
+        self.norms = np.linalg.norm(rows.astype(float), axis=1)
         self.query = np.zeros(0, np.int64)
         self.vector = np.zeros(0, np.int64)
         self.score = np.zeros(0, np.int64)
@@ -66,7 +74,7 @@ class Search:
 
     def _weigh(self, query: np.ndarray, at: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         """Multiply out these pairs and keep the best of each query, ties by smaller id."""
-        score = np.einsum("ij,ij->i", self.rows[query], rows[at])
+        score = products(self.rows.astype(rows.dtype, copy=False), rows, query, at).astype(np.int64)
         good = score >= self.least[query]
         query = np.concatenate((self.query, query[good]))
         vector = np.concatenate((self.vector, ids[at[good]]))
@@ -82,8 +90,10 @@ class Search:
     def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
         """Hold all queries against some more vectors."""
         levels = [segment_statistics(rows, n) for n in SEGMENTS]
-        #: what rounding can add to a bound
-        slack = 1e-9 * np.outer(self.norms, np.sqrt((rows.astype(float) ** 2).sum(1))) + 1e-6
+        norms = np.linalg.norm(rows.astype(float), axis=1)
+        slack = 1e-9 * self.norms.max() * norms.max() + 1e-6  # what rounding can take from a bound
+        if slack < 1e6:  # then doubles hold every sum of products exactly, and multiply faster
+            rows = rows.astype(float)
         most = self.levels[0] @ levels[0].T + slack
         most[self.ids[:, None] == ids] = -np.inf
         if len(ids) > 2 * self.k:  # the likeliest ones first, so that the rest has to beat them
@@ -93,13 +103,10 @@ class Search:
             self._weigh(query[real], likely.ravel()[real], ids, rows)
             np.put_along_axis(most, likely, -np.inf, axis=1)
         query, at = np.nonzero((most > -np.inf) & (most >= self.least[:, None]))
-        step = max(PAIRS // rows.shape[1], 1)
-        for i in range(0, len(query), step):
-            q, v = query[i : i + step], at[i : i + step]
-            for own, other in zip(self.levels[1:], levels[1:], strict=True):
-                near = np.einsum("ij,ij->i", own[q], other[v]) + slack[q, v] >= self.least[q]
-                q, v = q[near], v[near]
-            self._weigh(q, v, ids, rows)
+        for own, other in zip(self.levels[1:], levels[1:], strict=True):
+            near = products(own, other, query, at) + slack >= self.least[query]
+            query, at = query[near], at[near]
+        self._weigh(query, at, ids, rows)
 
 
 def most_similar(
@@ -131,7 +138,7 @@ def most_similar(
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = Search(*sent.value, k)
-            step = max(PAIRS // max(len(found.ids), 1), 1)
+            step = max(min(PAIRS // max(len(found.ids), 1), BLOCK_VALUES // found.rows.shape[1]), 1)
             for batch in batches:
                 for at in range(0, batch.num_rows if len(found.ids) else 0, step):
                     some = batch.slice(at, step)

@@ -242,10 +242,88 @@ def test_reordered_test_items_are_found(spark, docs):
     ]
     tests = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "w1 w2")], "item_id bigint, text string")
     found = decontamination.leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), tests)
-    assert rows_of(found) == [(1, 7, 1.0, 1), (2, 7, 1.0, 2)]
+    short = [(i, 9, 1.0, 1) for i in (1, 2, 3)]  # an item below five words, whole in three documents
+    assert rows_of(found) == sorted([(1, 7, 1.0, 1), (2, 7, 1.0, 2), *short])
     assert decontamination.leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_short_test_items_are_found_whole(spark):
+    tests = spark.createDataFrame(
+        [(1, "Which river is longest?"), (2, "Photosynthesis!"), (3, "a b"), (4, None), (5, " ")], "item_id bigint, text string"
+    )
+    docs = spark.createDataFrame([
+        (1, "which river is longest"), (2, "Which river is the longest"), (3, "so: WHICH river, is longest? yes"),
+        (4, "photosynthesis"), (5, "b a b"), (6, "a c b"), (7, None), (8, "x"),
+    ], "doc_id bigint, text string")
+    found = decontamination.leaks(docs, tests)
+    assert rows_of(found) == [(1, 1, 1.0, 1), (3, 1, 1.0, 1), (4, 2, 1.0, 1), (5, 3, 1.0, 1)]
+
+
+def plain_share(document, item, least):
+    """Greedy tiling by trying every pair of places, longest common run first."""
+    used, done, covered = set(), set(), 0
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(document)):
+            for b in range(len(item)):
+                n = 0
+                while (
+                    a + n < len(document) and b + n < len(item) and document[a + n] == item[b + n]
+                    and a + n not in used and b + n not in done
+                ):
+                    n += 1
+                if n > best[0]:
+                    best = (n, a, b)
+        n, a, b = best
+        if n < least:
+            return covered / len(item)
+        used |= set(range(a, a + n))
+        done |= set(range(b, b + n))
+        covered += n
+
+
+def test_leaks_match_a_search_of_all_places(spark):
+    draw = np.random.default_rng(5)
+    letters = np.array(list("abcdefgh"))
+    items = [(i, draw.choice(letters, draw.integers(5, 20)).tolist()) for i in range(12)]
+    texts = []
+    for i in range(60):
+        cut = [items[j][1] for j in draw.integers(0, 12, 2)]
+        half = len(cut[0]) // 2
+        texts.append((i, [*cut[0][half:], "x", *cut[1], *draw.choice(letters, 5).tolist(), *cut[0][:half]]))
+    found = decontamination.leaks(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id bigint, text string"), least_words=3,
+    )
+    want = {
+        (i, j): share for i, text in texts for j, item in items if (share := plain_share(text, item, 3)) >= 0.8
+    }
+    got = {(r.doc_id, r.item_id): r.share for r in found.collect()}
+    assert got.keys() == want.keys() and got == pytest.approx(want)
+
+
+@pytest.mark.parametrize("part", [
+    '<section aria-label="The hidden cost of rent"><p>Kept words of the text.</p></section>',
+    '<div class="prose hidden md:block"><p>Kept words of the text.</p></div>',
+    '<h2 id="related-work">Kept words of the text.</h2>',
+    '<h2 id="search">Kept words of the text.</h2>',
+    '<section id="social-history"><p>Kept words of the text.</p></section>',
+    '<p title="display: none">Kept words of the text.</p>',
+])
+def test_parts_that_only_sound_like_boilerplate_stay(part):
+    page = f"<body><article><p>{'First sentence. ' * 20}</p>{part}<p>{'Last one. ' * 20}</p></article></body>"
+    assert "Kept words of the text." in html_text.main_text(page).split("\n")
+
+
+@pytest.mark.parametrize("part", [
+    "<div hidden>Gone</div>", '<p class="x" hidden="">Gone</p>', '<p style="color: red; display: none">Gone</p>',
+    '<div class="related-links">Gone</div>', '<div id="comments-section">Gone</div>', '<div class="ad">Gone</div>',
+])
+def test_hidden_and_foreign_parts_of_an_article_go(part):
+    page = f"<body><article><p>{'First sentence. ' * 20}</p>{part}<p>{'Last one. ' * 20}</p></article></body>"
+    assert "Gone" not in html_text.main_text(page)
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     page = """<!DOCTYPE html><html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body>
     <header>Site name</header><nav><a href=/>Home</a></nav><div class="ad">Buy</div><div class='cookie-notice'>We use</div>

@@ -1,8 +1,8 @@
 """Which licences a text names, and where.
 
 Runs in Spark's own expressions: texts are reduced to lower-case words, a few common roots
-and then each signature's keyword decide which expressions are tried, and overlapping
-detections are resolved by containment and priority within the row. Nothing is shuffled.
+and then each signature's keyword decide which expressions are tried, and of overlapping
+detections the one of higher priority stays. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -54,33 +54,40 @@ def _hits(words: Column, rules: Column) -> Column:
     return F.flatten(F.transform(tried, places))
 
 
+def _best(group: Column) -> Column:
+    """Hits in order of priority, less those that overlap one already taken."""
+    ranked = F.array_sort(group, lambda a, b: F.coalesce(
+        F.nullif(F.signum(a["rank"] - b["rank"]), F.lit(0.0)), F.signum(a["start"] - b["start"])
+    ).cast("int"))
+
+    def step(taken: Column, hit: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t["start"] < hit["stop"]) & (hit["start"] < t["stop"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(hit)))
+
+    best = F.aggregate(ranked, F.array().cast(f"array<{HIT}>"), step)
+    return F.when(F.size(group) < 2, group).otherwise(best)
+
+
 def _resolve(hits: Column) -> Column:
-    """Of overlapping hits, keep one: the containing one, else the one of higher priority.
+    """Of hits that overlap, keep the one of highest priority, then those clear of it.
 
-    In order of start (longest first, then priority), a hit only has to be compared with
-    the last one kept, which reaches furthest.
+    In order of start, hits form groups that no hit reaches beyond, and each group is settled
+    alone. A text with very many hits then needs no comparison of all with all.
     """
-    ordered = F.array_sort(hits, lambda a, b: F.coalesce(
-        F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)),
-        F.nullif(F.signum(b["stop"] - a["stop"]), F.lit(0.0)),
-        F.signum(a["rank"] - b["rank"]),
-    ).cast("int"))
-    none = F.lit(None).cast(HIT)
-    start = F.struct(F.array().cast(f"array<{HIT}>").alias("kept"), none.alias("last"))
+    placed = F.array_sort(hits, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
+    none = F.array().cast(f"array<{HIT}>")
+    start = F.struct(none.alias("kept"), none.alias("group"), F.lit(0).alias("reach"))
 
     def step(acc: Column, hit: Column) -> Column:
-        last = acc["last"]
-        apart = last.isNull() | (hit["start"] >= last["stop"])
-        wins = apart | ((hit["stop"] > last["stop"]) & (hit["rank"] < last["rank"]))
-        kept = F.when(apart & last.isNotNull(), F.concat(acc["kept"], F.array(last)))
+        apart = hit["start"] >= acc["reach"]
         return F.struct(
-            F.coalesce(kept, acc["kept"]).alias("kept"),
-            F.when(wins, hit).otherwise(last).alias("last"),
+            F.when(apart, F.concat(acc["kept"], _best(acc["group"]))).otherwise(acc["kept"]).alias("kept"),
+            F.when(apart, F.array(hit)).otherwise(F.concat(acc["group"], F.array(hit))).alias("group"),
+            F.greatest(acc["reach"], hit["stop"]).alias("reach"),
         )
 
-    return F.aggregate(ordered, start, step, lambda acc: F.when(
-        acc["last"].isNull(), acc["kept"]
-    ).otherwise(F.concat(acc["kept"], F.array(acc["last"]))))
+    kept = F.aggregate(placed, start, step, lambda acc: F.concat(acc["kept"], _best(acc["group"])))
+    return F.array_sort(kept, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -74,6 +74,37 @@ def test_longer_and_earlier_license_signatures_win(docs):
     assert found[12].score == 1.0
 
 
+def test_a_general_notice_does_not_hide_a_named_license(spark):
+    text = "Copyright 2021 Acme. Licensed under the Eclipse Public License. All rights reserved."
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert licenses.license_report(docs).first().labels == "epl,proprietary"
+
+
+def test_overlapping_licenses_are_resolved_by_priority(spark):
+    notices = [
+        "Copyright 2020 X. MIT License. All rights reserved.", "under the GNU Lesser General Public License version 3 only",
+        "Apache License, Version 2.0", "Licensed under the BSD 3-Clause License", "CC BY-SA 4.0", "(c) all rights reserved",
+        "see the license for details", "GNU General Public License version 2 with the Classpath exception",
+    ]
+    draw = np.random.default_rng(2)
+    texts = [(i, " ".join(draw.choice([*notices, "filler words"], 8))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    for i, text in texts:
+        found = " ".join(re.findall("[a-z0-9]+", text.lower()))
+        hits = [
+            (rank, found[: m.start()].count(" "), found[: m.start()].count(" ") + m[0].count(" ") + 1, label)
+            for rank, (label, keyword, expression) in enumerate(license_rules.signatures())
+            for m in re.finditer(rf"(?<![^ ])(?:{expression})(?![^ ])", found)
+        ]
+        taken = []
+        for hit in sorted(hits):
+            if all(hit[2] <= start or stop <= hit[1] for _, start, stop, _ in taken):
+                taken.append(hit)
+        texts[i] = (i, [(start, stop, label) for _, start, stop, label in sorted(taken, key=lambda h: h[1])])
+    got = {r.doc_id: [(h.start, h.stop, h.label) for h in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(texts)
+
+
 def test_every_license_keyword_has_a_root():
     assert all(any(root in keyword for root in license_rules.ROOTS) for _, keyword, _ in license_rules.signatures())
 

@@ -16,6 +16,7 @@ PATTERN = (
 #: Not in the ranks; its id follows theirs. A text that holds it gets that one id for it.
 END_OF_TEXT = "<|endoftext|>"
 REMEMBERED = 300_000  # words, near 60 MB
+LONGEST = 64  # characters; text without spaces has longer "words", which hardly ever repeat
 #: A space before more white space, or at the end, does not start a word.
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
@@ -36,7 +37,9 @@ class Encoder(dict):
         ).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.plain(" " + word)).tobytes()
+        ids = array("I", self.plain(" " + word)).tobytes()
+        if len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from candlekit.llm import (
-    decontamination, exact_dedup, html_text, license_rules, licenses, packing, simhash, substrings,
+    decontamination, exact_dedup, html_text, license_rules, licenses, packing, simhash, substrings, tokens,
 )
 from candlekit.llm.components import connected
 
@@ -176,6 +176,13 @@ def test_packing_knows_the_end_of_text_token(spark):
     assert [(p.doc_tokens, p.ids_crc32) for p in found] == [(len(x), zlib.crc32(x.tobytes())) for x in ids]
 
 
+def test_the_encoder_remembers_no_long_words():
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    once = encoder.encode("a word " + "東京都" * 500)
+    assert encoder.encode("a word " + "東京都" * 500) == once
+    assert max(map(len, encoder)) <= tokens.LONGEST and "word" in encoder
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -195,24 +195,17 @@ SWEEP_FAST = (5, 7, 10, 12)
 SWEEP_SLOW = (20, 26, 50)
 
 
-def ma_window_sweep(
-    silver: DataFrame, fasts=SWEEP_FAST, slows=SWEEP_SLOW, horizon: int = 24
-) -> DataFrame:
-    """BUY win rates after ``horizon`` rows per symbol for every (fast, slow) pair.
-
-    All averages, their previous values and the forward close come from windows sharing one
-    partitioning and ordering. Each symbol is then aggregated once with
-    conditional counts for every pair, and only the aggregated rows are unpivoted.
-    """
+def _with_sweep_averages(silver: DataFrame, lengths, horizon: int) -> DataFrame:
+    """Each candle's exact averages of all ``lengths``, now and one candle before, and the
+    close ``horizon`` rows later as ``_future``."""
     w = series_window()
-    lengths = sorted(set(fasts) | set(slows))
     staged = silver.select("symbol", "open_time", "close", _exact_close().alias("_exact"))
     staged = staged.select(
         "*",
         *[c for n in lengths for c in _mean_parts(n, str(n))],
         F.lead("close", horizon).over(w).alias("_future"),
     )
-    staged = staged.select(
+    return staged.select(
         "*",
         *[
             F.lag(f"_{part}_{n}").over(w).alias(f"_prev_{part}_{n}")
@@ -220,13 +213,37 @@ def ma_window_sweep(
             for n in lengths
         ],
     )
+
+
+def _pair_buy(fast: int, slow: int) -> Column:
+    """Whether the average of ``fast`` candles has just crossed above that of ``slow``."""
+    crossed = _above(str(slow), str(fast), prev=True) & _above(str(fast), str(slow))
+    return F.coalesce(crossed, F.lit(False))
+
+
+def pair_signals(silver: DataFrame, pairs, horizon: int = 24) -> DataFrame:
+    """(symbol, open_time, buys, rose): for each candle which (fast, slow) ``pairs`` signal BUY,
+    in their order, and whether the price rose over ``horizon`` rows."""
+    staged = _with_sweep_averages(silver, sorted({n for pair in pairs for n in pair}), horizon)
+    buys = F.array(*[_pair_buy(fast, slow) for fast, slow in pairs])
+    return staged.select("symbol", "open_time", buys.alias("buys"), (F.col("_future") > F.col("close")).alias("rose"))
+
+
+def ma_window_sweep(
+    silver: DataFrame, fasts=SWEEP_FAST, slows=SWEEP_SLOW, horizon: int = 24
+) -> DataFrame:
+    """BUY win rates after ``horizon`` rows per symbol for every (fast, slow) pair.
+
+    All averages, their previous values and the forward close come from windows sharing one
+    partitioning and ordering. Each symbol is then aggregated once with
+    conditional counts for every pair, and only the aggregated rows are unpivoted.
+    """
+    staged = _with_sweep_averages(silver, sorted(set(fasts) | set(slows)), horizon)
     rose = F.col("_future") > F.col("close")
     aggs = []
     pairs = [(f, s) for f in fasts for s in slows]
     for f, s in pairs:
-        buy = F.coalesce(
-            _above(str(s), str(f), prev=True) & _above(str(f), str(s)), F.lit(False)
-        )
+        buy = _pair_buy(f, s)
         aggs += [
             F.count_if(buy).alias(f"_n_{f}_{s}"),
             F.count_if(buy & rose.isNotNull()).alias(f"_e_{f}_{s}"),

@@ -21,6 +21,12 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that name a key twice, as valid JSON may."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 

@@ -53,8 +53,8 @@ def strict_double(c: str | Column, name: str | None = None) -> Column:
     The failure does not depend on the session's ANSI setting.
     """
     c = _col(c)
-    # The cast also takes type suffixes, as in 1.5d.
-    parsed = F.when(~c.rlike("[dDfF] *$"), c.try_cast("double"))
+    # The cast also takes type suffixes, as in 1.5d, and drops control characters at the ends.
+    parsed = F.when(~c.rlike(r"[dDfF][\x00-\x20\x7F]*$"), c.try_cast("double"))
     label = name or "value"
     return F.when(
         c.isNotNull() & parsed.isNull(),

@@ -443,12 +443,11 @@ def walk_forward_ranking(gold: DataFrame, horizon: int = 24) -> DataFrame:
             ("n", F.count_if(F.col("_w.k") == when)), ("wins", F.count_if((F.col("_w.k") == when) & F.col("_win"))),
         )
     ])
-    every_week = F.collect_set(F.when(F.col("now_n") > 0, F.col("week"))).over(Window.partitionBy("question"))
-    lists = counted.withColumn("_weeks", every_week).where("value is not null").groupBy("question", "value").agg(
-        F.first("_weeks").alias("_weeks"),
+    weeks_asked = counted.where("now_n > 0").groupBy("question").agg(F.collect_set("week").alias("_weeks"))
+    lists = counted.where("value is not null").groupBy("question", "value").agg(
         F.min(F.when(F.col("past_n") > 0, F.col("week"))).alias("_from"),
         F.collect_list(F.struct("week", "now_n", "now_wins", "past_n", "past_wins")).alias("_counts"),
-    )
+    ).join(F.broadcast(weeks_asked), "question")  # one row per question
     rows = lists.select(
         "question", "value", "_counts", F.explode(F.filter("_weeks", lambda w: w >= F.col("_from"))).alias("week_start")
     )
@@ -476,16 +475,24 @@ def walk_forward_ranking(gold: DataFrame, horizon: int = 24) -> DataFrame:
     )
 
 
-def dashboard_extract(gold: DataFrame, symbols: Sequence[str] | None = None, start_date=None, end_date=None) -> DataFrame:
-    """Counts and sums per symbol, day, signal and z-score bucket, from which
-    :func:`extract_totals` answers the dashboard's numbers without gold. Symbols and dates
-    (both inclusive, UTC) default to everything."""
-    day = F.to_date("open_time")
-    rows = gold if symbols is None else gold.where(F.col("symbol").isin(list(symbols)))
+def chosen(rows: DataFrame, day: Column, symbols: Sequence[str] | None = None, start_date=None, end_date=None) -> DataFrame:
+    """Rows of these symbols whose ``day`` lies between two dates, both inclusive. What is not
+    given is not restricted."""
+    if symbols is not None:
+        rows = rows.where(F.col("symbol").isin(list(symbols)))
     if start_date is not None:
         rows = rows.where(day >= F.lit(start_date).cast("date"))
     if end_date is not None:
         rows = rows.where(day <= F.lit(end_date).cast("date"))
+    return rows
+
+
+def dashboard_extract(gold: DataFrame, symbols: Sequence[str] | None = None, start_date=None, end_date=None) -> DataFrame:
+    """Counts and sums per symbol, day, signal and z-score bucket, which answer the dashboard's
+    numbers without gold: see :func:`extract_totals`, :func:`extract_zscore_table` and
+    :func:`extract_coin_table`. Symbols and dates (UTC) default to everything."""
+    day = F.to_date("open_time")
+    rows = chosen(gold, day, symbols, start_date, end_date)
     zero = F.lit(0.0)
     sums = [F.count("close").alias("n_close"), F.coalesce(F.sum("close"), zero).alias("sum_close")]
     for n in schemas.HORIZONS:
@@ -503,7 +510,8 @@ def dashboard_extract(gold: DataFrame, symbols: Sequence[str] | None = None, sta
 
 def extract_totals(extract: DataFrame, *by: str) -> DataFrame:
     """Average close, signal counts and 24-hour BUY win rate from a dashboard extract, in all
-    or per ``symbol`` or ``z_bucket``. Filter the extract first to choose coins and dates."""
+    or per ``symbol`` or ``z_bucket``. To choose coins and dates, pass the extract through
+    :func:`chosen` first."""
     buy = F.col("signal") == BUY
 
     def total(column: str, of: Column) -> Column:
@@ -515,3 +523,28 @@ def extract_totals(extract: DataFrame, *by: str) -> DataFrame:
         total("n_rows", F.col("signal") == SELL).alias("n_sell"),
         rate_pct(total("n_wins_24h", buy), total("n_evaluated_24h", buy)).alias("win_rate_24h"),
     )
+
+
+def extract_zscore_table(extract: DataFrame, *by: str, horizon: int = 24) -> DataFrame:
+    """:func:`win_rate_by_zscore` from a dashboard extract, or BUY outcomes per other columns."""
+    by = by or ("z_bucket",)
+    agg = extract.where(F.col("signal") == BUY).groupBy(*by).agg(
+        F.sum("n_rows").alias("n_signals"),
+        F.sum(f"n_evaluated_{horizon}h").alias("n_evaluated"),
+        F.sum(f"n_wins_{horizon}h").alias("n_wins"),
+    )
+    return agg.select("*", rate_pct(F.col("n_wins"), F.col("n_evaluated")).alias(f"win_rate_{horizon}h"))
+
+
+def extract_coin_table(extract: DataFrame) -> DataFrame:
+    """:func:`signal_performance` from a dashboard extract. Its sums have four places, so a mean
+    can differ from one over gold by as much as rounding them does."""
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.try_divide(F.sum(part), F.sum(whole))
+
+    return extract.where(F.col("signal").isin(BUY, SELL)).groupBy("symbol", "signal").agg(
+        F.sum("n_rows").alias("n_signals"),
+        *[ratio(f"sum_return_{n}h", f"n_return_{n}h").alias(f"avg_return_{n}h") for n in schemas.HORIZONS],
+        *[(ratio(f"n_wins_{n}h", f"n_evaluated_{n}h") * 100).alias(f"rise_rate_{n}h") for n in schemas.HORIZONS],
+    )

@@ -64,6 +64,22 @@ def test_decode_and_quarantine_pages(spark):
     assert counts == {1: 2}
 
 
+def test_pages_keep_the_text_of_numbers_and_take_repeated_keys(spark):
+    bodies = [
+        '[[1735689600000, "1.0", 1.50, 2e3, -0.10, "a \\" 7", 1.7356896e12, "x 9", 12, null, true, 0]]',
+        '{"code": 7, "code": -3}', '[[{"a": 1, "a": 2}]]', "[[01]]", '{"msg": "5 of 6", "code": 12.5}',
+    ]
+    rows = [(i, "AAAUSDT", "manual", T0, T0, _ts(T0), 200, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, schemas.PAGES)
+    first, nested = page_ops.decode_kline_pages(pages).orderBy("page_id").collect()
+    assert tuple(first)[5:] == (
+        1735689600000, "1.0", "1.50", "2e3", "-0.10", 'a " 7', 1735689600000, "x 9", 12, None, "true", "0"
+    )
+    assert nested.page_id == 2
+    bad = {r.page_id: (r.reason, r.error_code) for r in page_ops.quarantine_bad_pages(pages).collect()}
+    assert bad == {1: ("not_array", -3), 3: ("not_json", None), 4: ("not_array", None)}
+
+
 def test_symbol_and_feed_from_file_name(spark):
     rows = [
         ("bronze/ohlcv/AAAUSDT_incremental_20250101_0100.parquet", _kline(T0, "1.0")),

@@ -53,8 +53,9 @@ def test_pages_with_an_element_that_is_no_array_are_quarantined(spark, element):
     assert pages.decode_kline_pages(table).count() == 0
 
 
-def test_type_suffixes_are_no_numbers(spark):
-    table = spark.createDataFrame([("1.5d",)], "v string")
+@pytest.mark.parametrize("text", ["1.5d", "1.5d ", "1.5F\t", "2D\n\r"])
+def test_type_suffixes_are_no_numbers(spark, text):
+    table = spark.createDataFrame([(text,)], "v string")
     with pytest.raises(PySparkException):
         table.select(strict_double("v")).collect()
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlekit.llm.samples import texts_with_column
+from candlekit.llm.samples import features_with_column
 from candlekit.llm.text_arrays import ALPHANUMERIC, BLOCK_BYTES, slices, text_bytes
 
 BUCKETS = 4096
@@ -92,12 +92,18 @@ def fit_model(
 
 
 def fit_language(docs: DataFrame, use: Column, label: str = "lang", most: int = 4_000) -> LanguageModel:
-    """Fit on at most ``most`` documents with a language for which ``use`` holds."""
-    sample = texts_with_column(docs, label, use, most)
+    """Fit on at most ``most`` documents with a language for which ``use`` holds. Without any,
+    the model knows no language and every text is ``und``."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array(list(subword_shares(texts)), pa.list_(pa.float32()))
+
+    sample = features_with_column(docs, label, use, most, describe, "array<float>")
     if not len(sample):
-        raise ValueError("no documents with a language to learn from")
-    shares = [subword_shares(p.column(0)) for b in sample.to_batches() for p in slices(b, "text")]
-    return fit_model(np.concatenate(shares), sample.column("label").to_pylist())
+        one = np.zeros((1, 1), dtype=np.float32)
+        return LanguageModel([UNKNOWN], np.repeat(one, BUCKETS, axis=0), one, one[0])
+    shares = sample.column("features").combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+    return fit_model(shares, sample.column("label").to_pylist())
 
 
 def identify_language(
@@ -117,7 +123,7 @@ def identify_language(
             for part in slices(batch, "text"):
                 chances = shared.value.chances(subword_shares(part.column(1)))
                 best, letters = chances.argmax(axis=1), part.column(2).to_numpy(zero_copy_only=False)
-                score = np.where(letters, chances.max(axis=1), 0.0)
+                score = np.where(letters & (names[best] != UNKNOWN), chances.max(axis=1), 0.0)
                 yield pa.record_batch([
                     part.column(0), pa.array(np.where(letters, names[best], UNKNOWN), pa.string()),
                     pa.array(score.astype(float)), pa.array(letters & (score >= sure)),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlekit.llm.samples import labelled_texts
+from candlekit.llm.samples import labelled_features
 from candlekit.llm.text_arrays import BLOCK_BYTES, SPACE_SEPARATED, chains, find_words, slices, text_bytes
 
 LINES = SPACE_SEPARATED.copy()
@@ -135,13 +135,17 @@ def fit_trees(
 def fit_quality(
     docs: DataFrame, labels: DataFrame, use: Column, label: str = "quality", most: int = 10_000
 ) -> Trees:
-    """Fit on at most ``most`` labelled documents for which ``use`` holds."""
-    sample = labelled_texts(docs, labels, label, use, most)
-    x = [document_statistics(part.column(0)) for batch in sample.to_batches() for part in slices(batch, "text")]
+    """Fit on at most ``most`` labelled documents for which ``use`` holds. Without any, the model
+    knows nothing and scores every text 0.5."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array(list(document_statistics(texts)), pa.list_(pa.float64()))
+
+    sample = labelled_features(docs, labels, label, use, most, describe, "array<double>")
     y = np.array(sample.column("label").to_pylist(), dtype=float)
     if not len(y):
-        raise ValueError("no labelled documents to learn quality from")
-    return fit_trees(np.concatenate(x), y)
+        return Trees(np.zeros(0, int), np.zeros(0), np.zeros(0), 0, 0.0)
+    return fit_trees(sample.column("features").combine_chunks().flatten().to_numpy().reshape(len(y), -1), y)
 
 
 def score_quality(docs: DataFrame, trees: Trees, key: str = "doc_id", text: str = "text") -> DataFrame:

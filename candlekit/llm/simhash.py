@@ -77,37 +77,58 @@ class Links:
             self.up[i] = i = self.up[self.up[i]]
         return i
 
+    def roots(self) -> np.ndarray:
+        """Each point's root, the first point of its component so far."""
+        while (self.up != self.up[self.up]).any():
+            self.up = self.up[self.up]
+        return self.up
+
     def unite(self, i: int, j: int) -> None:
         i, j = self.root(i), self.root(j)
         self.up[max(i, j)] = min(i, j)
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Unite every close pair of ``a`` x ``b``, in blocks."""
+        """Unite every close pair of ``a`` x ``b``. Points of the component that most of them
+        are in already need not be compared with each other."""
+        if len(a) and len(b):
+            roots = self.roots()
+            largest = np.bincount(np.concatenate((roots[a], roots[b]))).argmax()
+            rest = roots[a] != largest
+            self._compare(a[rest], b)
+            self._compare(a[~rest], b[roots[b] != largest])
+
+    def _compare(self, a: np.ndarray, b: np.ndarray) -> None:
         step = max(COMPARED // max(len(b), 1), 1)
-        for at in range(0, len(a), step):
-            apart = np.bitwise_count(self.prints[a[at : at + step], None] ^ self.prints[b])
-            for i, j in zip(*np.nonzero(apart <= self.radius), strict=True):
-                if self.up[a[at + i]] != self.up[b[j]]:
-                    self.unite(a[at + i], b[j])
+        for at in range(0, len(a) if len(b) else 0, step):
+            some = a[at : at + step]
+            close = np.bitwise_count(self.prints[some, None] ^ self.prints[b]) <= self.radius
+            met = np.flatnonzero(close.any(axis=0))
+            for i, j in zip(some[close[:, met].argmax(axis=0)], b[met], strict=True):
+                self.unite(i, j)
+            roots = self.roots()  # few pairs are left that this did not unite
+            for i, j in zip(*np.nonzero(close & (roots[some, None] != roots[b])), strict=True):
+                self.unite(some[i], b[j])
 
     def search(self) -> np.ndarray:
         """Each point's root, the first point of its component."""
         waiting = [np.arange(len(self.prints))]
         while waiting:
             points = waiting.pop()
+            if (self.roots()[points] == self.up[points[0]]).all():
+                continue
             if len(points) <= LEAF:
                 self.compare(points, points)
                 continue
             apart = np.bitwise_count(self.prints[points] ^ self.prints[points[0]]).astype(np.int64)
-            for i in points[apart <= self.radius]:
-                self.unite(points[0], i)
+            close = self.roots()[points[apart <= self.radius]]
+            self.up[close] = close.min()
             border = min(int(np.median(apart)), int(apart.max()) - 1)
             inside = apart <= border
             near = points[inside & (apart > border - self.radius)]
             far = points[~inside & (apart <= border + self.radius)]
             self.compare(near, far)
             waiting += [points[inside], points[~inside]]
-        return np.array([self.root(i) for i in range(len(self.up))], dtype=np.int64)
+        return self.roots()
 
 
 def shard_keys(value: Column, radius: int, count: int) -> Column:

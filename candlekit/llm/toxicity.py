@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlekit.llm.samples import labelled_texts
+from candlekit.llm.samples import labelled_features
 from candlekit.llm.text_arrays import ALPHANUMERIC, BASE, find_words, mix, slices, text_bytes
 
 BITS = 20
@@ -85,21 +85,25 @@ def fit_weights(
     return SparseWeights(kept, w[kept].astype(np.float32), bias)
 
 
+def distinct_terms(texts: pa.Array) -> pa.Array:
+    """For each text the hashed terms in it, each once."""
+    pairs = np.unique(np.concatenate([(t << BITS) | h for t, h in hashed_terms(texts)]))
+    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << BITS)
+    terms = pa.array((pairs & ((1 << BITS) - 1)).astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), terms)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, use: Column, label: str = "toxic", most: int = 8_000
 ) -> SparseWeights:
-    """Fit on at most ``most`` labelled documents for which ``use`` holds."""
-    sample = labelled_texts(docs, labels, label, use, most)
+    """Fit on at most ``most`` labelled documents for which ``use`` holds. Without any, the model
+    knows nothing and scores every text 0.5."""
+    sample = labelled_features(docs, labels, label, use, most, distinct_terms, "array<int>")
     y = np.array(sample.column("label").to_pylist(), dtype=float)
     if not len(y):
-        raise ValueError("no labelled documents to learn toxicity from")
-    examples = []
-    for batch in sample.to_batches():
-        for part in slices(batch, "text"):
-            pairs = np.unique(np.concatenate([(t << BITS) | h for t, h in hashed_terms(part.column(0))]))
-            cuts = np.searchsorted(pairs, np.arange(1, len(part)) << BITS)
-            examples += np.split((pairs & ((1 << BITS) - 1)).astype(np.int32), cuts)
-    return fit_weights(examples, y)
+        return SparseWeights(np.zeros(0, int), np.zeros(0, np.float32), 0.0)
+    features = sample.column("features").combine_chunks()
+    return fit_weights(np.split(features.flatten().to_numpy(), features.offsets.to_numpy()[1:-1] - features.offsets[0].as_py()), y)
 
 
 def score_toxicity(

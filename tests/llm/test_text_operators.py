@@ -4,6 +4,7 @@ NULL, empty, repeated and oddly spaced texts."""
 import hashlib
 import os
 import re
+import time
 import zlib
 from re import _parser
 
@@ -272,6 +273,37 @@ def test_a_tree_finds_all_links_of_a_large_shard():
     assert all(len(set(np.flatnonzero(near[roots == r].any(axis=0))) - set(np.flatnonzero(roots == r))) == 0 for r in set(roots))
 
 
+def test_a_large_group_of_close_fingerprints_is_one_component():
+    draw = np.random.default_rng(8)
+    prints = np.zeros(22_000, dtype=np.uint64)
+    for _ in range(4):
+        prints ^= np.uint64(1) << draw.integers(0, 64, len(prints)).astype(np.uint64)
+    prints = np.unique(np.concatenate((prints, [2**64 - 1])).astype(np.uint64))
+    began = time.process_time()
+    roots = simhash.Links(prints, 4).search()
+    assert len(prints) > 20_000 and (roots[:-1] == 0).all() and roots[-1] == len(prints) - 1
+    assert time.process_time() - began < 60
+
+
+def test_components_match_a_comparison_of_all_documents(spark):
+    draw = np.random.default_rng(4)
+    words = np.array([f"w{i}" for i in range(300)])
+    texts = [draw.choice(words, 60).tolist() for _ in range(12)]
+    rows = [(1000 - i * 7, " ".join(["new", *t[1:]] if i % 2 else t)) for i, t in enumerate(t for t in texts for _ in range(4))]
+    rows += [(5, None), (6, " "), (7, "a"), (None, "a")]
+    prints = [simhash.fingerprint((t or "").encode(), 4) for _, t in rows]
+    root = list(range(len(rows)))
+    for _ in rows:
+        for i in range(len(rows)):
+            root[i] = min(root[j] for j in range(len(rows)) if (prints[i] ^ prints[j]).bit_count() <= 4)
+    want = [
+        (key, f"{prints[i]:016x}", min(k for j, (k, _) in enumerate(rows) if root[j] == root[i] and k is not None))
+        for i, (key, _) in enumerate(rows)
+    ]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert rows_of(got) == sorted(want, key=repr)
+
+
 def test_reordered_test_items_are_found(spark, docs):
     item = [f"w{i}" for i in range(20)]
     texts = [

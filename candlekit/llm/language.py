@@ -38,6 +38,15 @@ def subword_shares(texts: pa.Array) -> np.ndarray:
     return out / np.maximum(out.sum(axis=1, keepdims=True), 1)
 
 
+def filled_buckets(texts: pa.Array) -> pa.Array:
+    """For each text the buckets that it fills and their shares."""
+    shares = subword_shares(texts)
+    text, bucket = np.nonzero(shares)
+    bounds = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (bucket.astype(np.int16), shares[text, bucket])]
+    return pa.StructArray.from_arrays(lists, names=["buckets", "shares"])
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -95,14 +104,15 @@ def fit_language(docs: DataFrame, use: Column, label: str = "lang", most: int =
     """Fit on at most ``most`` documents with a language for which ``use`` holds. Without any,
     the model knows no language and every text is ``und``."""
 
-    def describe(texts: pa.Array) -> pa.Array:
-        return pa.array(list(subword_shares(texts)), pa.list_(pa.float32()))
-
-    sample = features_with_column(docs, label, use, most, describe, "array<float>")
+    kind = "struct<buckets: array<smallint>, shares: array<float>>"
+    sample = features_with_column(docs, label, use, most, filled_buckets, kind)
     if not len(sample):
         one = np.zeros((1, 1), dtype=np.float32)
         return LanguageModel([UNKNOWN], np.repeat(one, BUCKETS, axis=0), one, one[0])
-    shares = sample.column("features").combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+    buckets, filled = sample.column("features").combine_chunks().flatten()
+    shares = np.zeros((len(sample), BUCKETS), dtype=np.float32)
+    rows = np.repeat(np.arange(len(sample)), buckets.value_lengths().to_numpy())
+    shares[rows, buckets.flatten().to_numpy()] = filled.flatten().to_numpy()
     return fit_model(shares, sample.column("label").to_pylist())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlekit.operators import barriers, execution, market_phases, pair_luck
+from candlekit.operators import barriers, comovement, execution, market_phases, pair_luck
 from candlekit.plans import inputs
 
 
@@ -26,3 +26,8 @@ def market_phase_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_ma_pair_luck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's best pair of moving averages, and how often chance does as well."""
     return pair_luck.best_ma_pair_luck(inputs.silver(spark, data_dir))
+
+
+def coins_moving_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the returns of every two coins move together."""
+    return comovement.coins_moving_together(inputs.gold(spark, data_dir))

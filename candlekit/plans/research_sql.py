@@ -77,3 +77,22 @@ pairs AS (
 SELECT b.symbol, b.fast, b.slow, b.n AS n_evaluated, 100.0 * b.won / b.n AS win_rate_24h, b.m AS n_shifts,
        count(DISTINCT s.k) FILTER (WHERE s.won * b.n >= b.won * s.n) / max(b.m) AS p_value
 FROM best b JOIN shifts s ON s.symbol IS NOT DISTINCT FROM b.symbol GROUP BY ALL"""
+
+# Correlation of hourly returns and shared BUYs of every two coins.
+COINS_MOVING_TOGETHER_SQL = with_gold(
+    """, moves AS (
+    SELECT g.symbol, g.open_time, g.signal = 'BUY' AS buy,
+           CASE WHEN p.close <> 0 THEN (g.close - p.close) / p.close * 100 END AS change
+    FROM gold g LEFT JOIN gold p ON p.symbol = g.symbol AND p.open_time = g.open_time - INTERVAL 1 HOUR
+    WHERE g.symbol IS NOT NULL
+), coins AS (SELECT symbol, count(*) FILTER (WHERE buy) AS n FROM moves GROUP BY 1)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(x.change + y.change) AS n_hours,
+       CASE WHEN max(x.change) FILTER (WHERE y.change IS NOT NULL) > min(x.change) FILTER (WHERE y.change IS NOT NULL)
+             AND max(y.change) FILTER (WHERE x.change IS NOT NULL) > min(y.change) FILTER (WHERE x.change IS NOT NULL)
+            THEN corr(x.change, y.change) END AS correlation,
+       a.n AS n_buy_a, b.n AS n_buy_b, count(*) FILTER (WHERE x.buy AND y.buy) AS n_buy_both
+FROM coins a JOIN coins b ON a.symbol < b.symbol
+LEFT JOIN moves x ON x.symbol = a.symbol
+LEFT JOIN moves y ON y.symbol = b.symbol AND y.open_time = x.open_time
+GROUP BY ALL"""
+)

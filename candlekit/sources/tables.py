@@ -6,6 +6,8 @@ column's type, and Parquet scans get column pruning and filter push-down from Ca
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +80,15 @@ def stream_landed_files(spark: SparkSession, path: str, files_per_batch: int = 1
     return _with_file_names(reader.option("recursiveFileLookup", True).parquet(path), path)
 
 
+RENAMES = 32  # at once
+
+
 def write_landed_files(batches: DataFrame, folder: str) -> None:
     """Write each batch as one file ``{batch}.parquet`` of the 12 wire columns, as the loaders
     upload them, into ``folder``, which must be new. A batch without rows gives no file.
 
-    Spark writes all files in parallel; naming them takes one rename a file.
+    Spark writes all files in parallel. Naming them takes one rename a file, many at a time,
+    since an object store copies a file to rename it.
     """
     spark, staging = batches.sparkSession, f"{folder}/_unnamed"
     (
@@ -90,13 +96,16 @@ def write_landed_files(batches: DataFrame, folder: str) -> None:
         .sortWithinPartitions("batch", "open_time").write.partitionBy("batch").parquet(staging)
     )
     unnamed, files = hadoop_folder(spark, staging)
-    for batch in files.listStatus(unnamed):
-        if batch.isDirectory():
-            name = batch.getPath().getName().removeprefix("batch=")
-            (part,) = files.listStatus(batch.getPath())
-            target, _ = hadoop_folder(spark, f"{folder}/{name}.parquet")
-            if not files.rename(part.getPath(), target):
-                raise RuntimeError(f"could not name the file of batch {name}")
+
+    def name_file(batch) -> None:
+        name = batch.getPath().getName().removeprefix("batch=")
+        (part,) = files.listStatus(batch.getPath())
+        target, _ = hadoop_folder(spark, f"{folder}/{name}.parquet")
+        if not files.rename(part.getPath(), target):
+            raise RuntimeError(f"could not name the file of batch {name}")
+
+    with ThreadPoolExecutor(RENAMES) as pool:
+        list(pool.map(name_file, [entry for entry in files.listStatus(unnamed) if entry.isDirectory()]))
     files.delete(unnamed, True)
 
 

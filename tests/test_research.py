@@ -10,13 +10,14 @@ from math import log
 import numpy as np
 import pytest
 
-from candlekit.operators import barriers, execution, market_phases, pair_luck
+from candlekit.operators import barriers, comovement, execution, market_phases, pair_luck
 from candlekit.plans import research, research_sql
 from tests.duckdb_compare import compare, duckdb_result
 
 JOBS = {
     "signal_execution_prices": (research.signal_execution_prices, research_sql.SIGNAL_EXECUTION_PRICES_SQL),
     "stop_or_target_first": (research.stop_or_target_first, research_sql.STOP_OR_TARGET_FIRST_SQL),
+    "coins_moving_together": (research.coins_moving_together, research_sql.COINS_MOVING_TOGETHER_SQL),
     "best_ma_pair_luck": (research.best_ma_pair_luck, research_sql.BEST_MA_PAIR_LUCK_SQL),
 }
 TRADE = (
@@ -123,3 +124,18 @@ def test_wins_are_counted_at_every_shift():
     buys, wins = draw.random((3, 101)) < 0.2, draw.random(101) < 0.5
     want = [[sum(wins[(i + k) % 101] for i in np.flatnonzero(row)) for k in range(101)] for row in buys]
     assert pair_luck.wins_by_shift(buys, wins).tolist() == want
+
+
+def test_pairs_of_coins_without_varying_returns_have_no_correlation(spark):
+    closes = {"A": [1, 2, 3, 5, 4], "B": [10, 20, 30, 50, 40], "C": [5, 5, 5, 5, 5], "D": [None, 0, 1, 2, None], None: [1, 2, 3, 4, 5]}
+    rows = [
+        (symbol, START + timedelta(hours=i), None if c is None else float(c), "BUY" if i == 2 else "HOLD")
+        for symbol, series in closes.items() for i, c in enumerate(series)
+    ] + [("E", START + timedelta(minutes=30), 1.0, "BUY")]
+    gold = spark.createDataFrame(rows, "symbol string, open_time timestamp, close double, signal string")
+    found = {(r.symbol_a, r.symbol_b): tuple(r)[2:] for r in comovement.coins_moving_together(gold).collect()}
+    assert len(found) == 10
+    assert found["A", "B"] == (4, pytest.approx(1.0), 1, 1, 1)
+    assert found["A", "C"] == (4, None, 1, 1, 1)
+    assert found["A", "D"] == (1, None, 1, 1, 1)  # a return from zero is none
+    assert found["A", "E"] == (0, None, 1, 1, 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlekit.operators import barriers, comovement, execution, market_phases, pair_luck
+from candlekit.operators import barriers, comovement, execution, market_phases, pair_luck, portfolio
 from candlekit.plans import inputs
 
 
@@ -31,3 +31,8 @@ def best_ma_pair_luck(spark: SparkSession, data_dir: str) -> DataFrame:
 def coins_moving_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the returns of every two coins move together."""
     return comovement.coins_moving_together(inputs.gold(spark, data_dir))
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account that follows every signal, day by day, beside holding all coins."""
+    return portfolio.portfolio_backtest(inputs.gold(spark, data_dir))

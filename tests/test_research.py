@@ -10,8 +10,8 @@ from math import log
 import numpy as np
 import pytest
 
-from candlekit.operators import barriers, comovement, execution, market_phases, pair_luck
-from candlekit.plans import research, research_sql
+from candlekit.operators import barriers, comovement, execution, market_phases, pair_luck, portfolio
+from candlekit.plans import inputs, research, research_sql
 from tests.duckdb_compare import compare, duckdb_result
 
 JOBS = {
@@ -139,3 +139,41 @@ def test_pairs_of_coins_without_varying_returns_have_no_correlation(spark):
     assert found["A", "C"] == (4, None, 1, 1, 1)
     assert found["A", "D"] == (1, None, 1, 1, 1)  # a return from zero is none
     assert found["A", "E"] == (0, None, 1, 1, 0)
+
+
+def replayed_account(candles, cash=10_000.0):
+    """(day, n_held, cash, value, hold_value) by walking through all candles in order."""
+    candles = [c for c in candles if c[0] is not None and c[2] is not None and c[2] > 0]
+    coins, held, latest, first, rows = {c[0] for c in candles}, {}, {}, {}, []
+    day, end = (f(c[1].date() for c in candles) for f in (min, max))
+    while day <= end:
+        today = [c for c in candles if c[1].date() == day]
+        for symbol, _, close, signal in sorted(today, key=lambda c: (c[1], c[3] != "SELL", c[0])):
+            latest[symbol] = close
+            first.setdefault(symbol, close)
+            if signal == "SELL" and symbol in held:
+                cash += held.pop(symbol) * close
+            if signal == "BUY" and symbol not in held:
+                held[symbol] = cash / 10 / close
+                cash -= cash / 10
+        value = cash + sum(units * latest[symbol] for symbol, units in held.items())
+        share = 10_000 / len(coins)
+        rows.append((day, len(held), cash, value, sum(share * latest[c] / first[c] if c in first else share for c in coins)))
+        day += timedelta(days=1)
+    return rows
+
+
+def test_account_matches_a_walk_through_all_candles(spark, data_root):
+    draw = random.Random(8)
+    made_up = [
+        (symbol, START + timedelta(hours=hour), draw.choice([None, 0.0, 2.5, 3.0, 4.0, 1e-5]), draw.choice(["BUY", "SELL", "HOLD"]))
+        for symbol in ("A", "B", "C", None) for hour in range(300) if draw.random() < (0.01 if 60 < hour < 150 else 0.3)
+    ]
+    schema = "symbol string, open_time timestamp, close double, signal string"
+    odd = inputs.gold(spark, f"{data_root}/odd").select("symbol", "open_time", "close", "signal")
+    for gold in (spark.createDataFrame(made_up, schema), odd):
+        got = portfolio.portfolio_backtest(gold).orderBy("day").collect()
+        want = replayed_account([tuple(row) for row in gold.collect()])
+        assert [row[:2] for row in got] == [row[:2] for row in want]
+        assert np.allclose([row[2:] for row in got], [row[2:] for row in want], rtol=1e-9)
+    assert not portfolio.portfolio_backtest(spark.createDataFrame([], schema)).count()

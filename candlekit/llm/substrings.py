@@ -1,21 +1,22 @@
 """Passages that repeat across documents, found through the graph of their word windows.
 
 Every run of ``window`` words is an edge between its first and its last ``window - 1`` words,
-as in a De Bruijn graph. Edges are dealt by their hash, so all places of an edge meet and the
-smallest document that has it is known; edges of later documents go back to those documents,
-where neighbouring ones join into the repeated paths, as spans of the document's own words.
+as in a De Bruijn graph. Edges are dealt by their hash, so all places of an edge meet, and each
+place learns one in a document with a smaller key: its source. Neighbouring edges whose sources
+are neighbours too form one path. Spark then joins the paths to the texts of their sources, and
+the source's words to the texts that repeat them. Only words that are the same are removed.
 
-A corpus has about as many edges as words. They travel as blocks of sorted numbers, which
-compress to about 8 bytes an edge, and each batch of documents sends an edge once, however
-many of its documents have it.
+A corpus has about as many edges as words. They travel as blocks of numbers, which compress to
+some 12 bytes an edge. If a batch of documents has an edge in several of them, only the smallest
+one's place is dealt. The other places have their source already.
 
-Edges are told apart by 64-bit hashes and not compared word by word: over n edges, about
-n**2 / 2**65 pairs match by chance.
+Two different edges share a 64-bit hash once in about n**2 / 2**65 pairs. That never removes a
+word, but it can hide a repetition behind the wrong source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -23,63 +24,165 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlekit.config import checkpoint_root
 from candlekit.llm.runs import grouped
 from candlekit.llm.text_arrays import chains, find_words, slices, text_bytes, whole_runs
 
 BATCH_BYTES = 6 << 20  # text searched at once
 BUCKET_BYTES = 16 << 20  # text whose edges make a bucket, about
 LEAST_BUCKETS = 256
-NONE = np.zeros(0, dtype=np.int64)
-FLUSHED = 1 << 20  # edges sent back at once, about
+FLUSHED = 1 << 20  # places sent back, or bytes of source text sent on, at once
 
-EDGES = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("base", pa.int64())])
-EDGES_DDL = "bucket int, hashes binary, docs binary, base bigint"
+BLOCKS = "bucket int, numbers binary"
+PATHS = "doc bigint, start bigint, n bigint, source bigint, at bigint"
+PASSAGES = "source bigint, at bigint, n bigint, part int, words string"
 
 
-def planes(values: np.ndarray) -> bytes:
-    """The numbers' bytes, all first bytes first: what neighbours share then compresses."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(bucket: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """A row for each run of equal ``bucket``, with that run's columns of ``numbers``. Of each
+    line all first bytes come first, then all second ones: what neighbours share compresses."""
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]))
+    blocks = []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        least = numbers[:, a:b].min(axis=1, keepdims=True)
+        planes = np.ascontiguousarray(numbers[:, a:b] - least).view(np.uint8).reshape(len(numbers), b - a, 8).transpose(0, 2, 1)
+        blocks.append(least.tobytes() + planes.tobytes())
+    return pa.record_batch([pa.array(bucket[cuts[:-1]], pa.int32()), pa.array(blocks, pa.binary())], names=["bucket", "numbers"])
+
+
+def unpack(blocks: Iterable[bytes], lines: int) -> np.ndarray:
+    """The numbers of all blocks, side by side."""
+    parts = []
+    for block in blocks:
+        least = np.frombuffer(block, np.int64, lines)[:, None]
+        planes = np.frombuffer(block, np.uint8, offset=8 * lines).reshape(lines, 8, -1)
+        parts.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0] + least)
+    return np.concatenate(parts, axis=1)
+
+
+def find_sources(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (hash, doc, place) without and with the same edge in a smaller document. The latter
+    as stretches of one edge: (doc, source, place in the source less place, place, 1)."""
+    order = np.lexsort((docs, hashes))
+    hashes, docs, places = hashes[order], docs[order], places[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = docs > docs[first]
+    source = first[later]
+    found = np.stack((docs[later], docs[source], places[source] - places[later], places[later], np.ones_like(source)))
+    return np.stack((hashes, docs, places))[:, ~later], found
+
+
+def join_stretches(found: np.ndarray) -> np.ndarray:
+    """Paths: stretches (doc, source, offset, start, n) that touch or overlap become one."""
+    found = found[:, np.lexsort(found[3::-1])]
+    start, n = found[3:]
+    line = np.cumsum(np.any(np.diff(found[:3], prepend=found[:3, :1]) != 0, axis=0)) * (int((start + n).max(initial=0)) + 1)
+    ends = np.maximum.accumulate(line + start + n)
+    opens = np.flatnonzero(np.concatenate(([True], (line + start)[1:] > ends[:-1]))[: len(ends)])
+    stops = ends[np.append(opens[1:], len(ends))[: len(opens)] - 1] - line[opens]
+    return np.concatenate((found[:4, opens], [stops - start[opens]]))
+
+
+def same_runs(own: list[bytes], source: list[bytes], window: int) -> list[tuple[int, int]]:
+    """The stretches of at least ``window`` words in which both agree, place by place."""
+    if own == source:
+        return [(0, len(own))] if len(own) >= window else []
+    same = np.array([False, *(a == b for a, b in zip(own, source)), False])
+    edges = np.flatnonzero(np.diff(same)).reshape(-1, 2)
+    return [(a, b) for a, b in edges.tolist() if b - a >= window]
+
+
+def without_repeats(text: bytes, found: list[tuple[int, bytes]], window: int) -> tuple[int, int, list, bytes]:
+    """(words, removed words, removed spans, what stays) of a text, where ``found`` has the
+    words of sources and where in the text they should stand too."""
+    words = text.split()
+    gone = np.zeros(len(words) + 2, dtype=bool)
+    for start, source in found:
+        theirs = source.split()
+        for a, b in same_runs(words[start : start + len(theirs)], theirs, window):
+            gone[start + a + 1 : start + b + 1] = True
+    edges = np.flatnonzero(np.diff(gone)).reshape(-1, 2)
+    spans = [{"start": a, "stop": b} for a, b in edges.tolist()]
+    kept = compress(words, ~gone[1:-1]) if spans else words
+    return len(words), int(gone.sum()), spans, b" ".join(kept).decode()
+
+
+def repeated_paths(rows: DataFrame, window: int, bits: int) -> DataFrame:
+    """(doc, start, n, source, at) for ``rows`` (doc, text): ``n`` neighbouring edges from word
+    ``start`` of a document that by their hashes also start at word ``at`` of a smaller one."""
+    groups = (1 << bits) + 1  # odd, so that ids with a common factor of two spread as well
 
+    def by_document(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = found[:, np.lexsort((*found[3::-1], found[0] % groups))]
+        return found[0] % groups, found
 
-def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", BATCH_BYTES):
+                words = find_words(*text_bytes(part.column(1)))
+                inside = whole_runs(words.first, window)
+                text = words.texts()[: len(inside)][inside]
+                places = np.flatnonzero(inside) - words.first[text]
+                hashes = chains(words.hashes, window)[inside].view(np.int64)
+                first, found = find_sources(hashes, part.column(0).to_numpy()[text], places)
+                if first.size:
+                    yield pack((first[0] >> (64 - bits)) + (1 << bits - 1), first)
+                if found.size:  # has its source already: only passes through
+                    group, found = by_document(join_stretches(found))
+                    yield pack(-1 - group, found)
+
+    def sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for bucket in grouped(batches, ["bucket"]):
+            blocks = bucket.column("numbers").to_pylist()
+            known = bucket.column("bucket")[0].as_py() < 0
+            waiting.append(unpack(blocks, 5) if known else find_sources(*unpack(blocks, 3))[1])
+            if sum(found.shape[1] for found in waiting) >= FLUSHED:
+                yield pack(*by_document(np.concatenate(waiting, axis=1)))
+                waiting = []
+        if sum(found.shape[1] for found in waiting):
+            yield pack(*by_document(np.concatenate(waiting, axis=1)))
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, ["bucket"]):
+            doc, source, offset, start, n = join_stretches(unpack(group.column("numbers").to_pylist(), 5))
+            columns = doc, start, n, source, start + offset
+            yield pa.record_batch([pa.array(c) for c in columns], names=["doc", "start", "n", "source", "at"])
 
+    by_hash = rows.mapInArrow(edges, BLOCKS).repartition("bucket").sortWithinPartitions("bucket")
+    by_group = by_hash.mapInArrow(sources, BLOCKS).repartition("bucket").sortWithinPartitions("bucket")
+    return by_group.mapInArrow(paths, PATHS)
 
-def split_owners(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Edges with their smallest document, and edges of all larger ones; sorted by hash."""
-    order = np.lexsort((docs, hashes))
-    hashes, docs = hashes[order], docs[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    owner = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(docs) else docs
-    later = docs > owner
-    return hashes[new], docs[new], hashes[later], docs[later]
 
+def source_passages(texts: DataFrame, asked: DataFrame, window: int) -> DataFrame:
+    """The words of each path in ``asked`` (source, at, n, part), read from ``texts`` (doc, text)."""
 
-def blocks(bucket: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-    """A row for each run of equal ``bucket``, with the edges of that run."""
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]))
-    rows = [
-        (int(bucket[a]), planes(hashes[a:b]), planes(docs[a:b] - docs[a:b].min()), int(docs[a:b].min()))
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True)
-    ]
-    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), EDGES, strict=True)], schema=EDGES)
-
-
-def from_blocks(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The (hashes, docs) of all rows."""
-    hashes, docs, base = (rows.column(c).to_pylist() for c in ("hashes", "docs", "base"))
-    return (
-        np.concatenate([from_planes(h) for h in hashes]),
-        np.concatenate([from_planes(d).view("<i8") + b for d, b in zip(docs, base, strict=True)]),
-    )
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            columns[-1] = columns[-1].cast(pa.string())
+            return pa.record_batch(columns, names=["source", "at", "n", "part", "words"])
 
-def to_documents(hashes: np.ndarray, docs: np.ndarray, groups: int) -> pa.RecordBatch:
-    """Edges as blocks for groups of documents."""
-    group = docs % groups
-    order = np.lexsort((hashes, docs, group))
-    return blocks(group[order], hashes[order], docs[order])
+        rows, size = [], 0
+        for batch in batches:
+            for i, text in enumerate(batch.column("text").cast(pa.binary())):
+                words, source = text.as_py().split(), batch.column("source")[i].as_py()
+                for place in batch.column("asked")[i].as_py():
+                    at, n = place["at"], place["n"]
+                    rows.append((source, at, n, place["part"], b" ".join(words[at : at + n + window - 1])))
+                    size += len(rows[-1][-1]) + 40
+                    if size >= FLUSHED:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    places = asked.groupBy("source").agg(F.collect_list(F.struct("at", "n", "part")).alias("asked"))
+    return texts.join(places, texts["doc"] == places["source"]).select("source", "text", "asked").mapInArrow(read, PASSAGES)
 
 
 def repeated_spans(
@@ -92,96 +195,37 @@ def repeated_spans(
     ``text`` the words that stay, joined by single spaces. Words are what ASCII white space
     separates. NULL texts have no words; a document with a NULL key keeps all its words and
     takes none from others; rows that repeat a key count as one document with either text.
-    Other columns are not read.
+    Texts of any length are searched whole. Other columns are not read.
     """
+    checkpoint_root(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = max(size // BUCKET_BYTES, LEAST_BUCKETS - 1).bit_length()
-    groups = (1 << bits) + 1  # odd, so that ids with a common factor of two spread as well
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", BATCH_BYTES):
-                words = find_words(*text_bytes(part.column(1)))
-                hashes = chains(words.hashes, window)
-                inside = whole_runs(words.first, window)
-                own = part.column(0).to_numpy()[words.texts()[: len(hashes)][inside]]
-                first, owners, later, owned = split_owners(hashes[inside], own)
-                if len(first):
-                    yield blocks((first >> np.uint64(64 - bits)).astype(np.int64), first, owners)
-                if len(later):  # known already: only passes through
-                    known = to_documents(later, owned, groups)
-                    yield known.set_column(0, EDGES[0], pa.array(-1 - known.column(0).to_numpy()))
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            found = to_documents(*map(np.concatenate, zip(*waiting, strict=True)), groups)
-            waiting.clear()
-            return found
+    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = rows.where("doc is not null")
+    # A passage with many copies is read once for each part of them, so no task gets them all.
+    part = F.pmod(F.xxhash64("doc"), F.lit(1 << bits)).cast("int")
+    paths = repeated_paths(texts, window, bits).withColumn("part", part).checkpoint()
+    passage = ["source", "at", "n", "part"]
+    passages = source_passages(texts, paths.select(passage).distinct(), window)
+    found = paths.join(passages, passage).groupBy("doc").agg(F.collect_list(F.struct("start", "words")).alias("found"))
 
-        for group in grouped(batches, ["bucket"]):
-            hashes, owners = from_blocks(group)
-            if group.column("bucket")[0].as_py() >= 0:
-                hashes, owners = split_owners(hashes, owners)[2:]
-            if len(hashes):
-                waiting.append((hashes, owners))
-            if sum(len(h) for h, _ in waiting) >= FLUSHED:
-                yield flush()
-        if waiting:
-            yield flush()
+    span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+    types = [pa.int64(), pa.int64(), span, pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, found, hashes, owners = None, [], None, None
         for batch in batches:
-            for part in slices(batch, "text"):
-                rows = []
-                texts = part.column("text").cast(pa.binary())
-                for i, (own, doc) in enumerate(zip(part.column("bucket").to_pylist(), part.column("doc").to_pylist(), strict=True)):
-                    if own != group:
-                        group, found, hashes = own, [], None
-                    if not texts[i].is_valid:
-                        found.append(part.slice(i, 1))
-                        continue
-                    if hashes is None:
-                        hashes, owners = from_blocks(pa.Table.from_batches(found)) if found else (NONE, NONE)
-                        order = np.argsort(owners, kind="stable")
-                        hashes, owners, found = hashes[order], owners[order], []
-                    a, b = np.searchsorted(owners, [doc, doc + 1]) if doc is not None else (0, 0)
-                    rows.append((doc, *_without(texts[i].as_py(), hashes[a:b], window)))
-                if rows:
-                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), result, strict=True)], schema=result)
-
-    span = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-    result = pa.schema([
-        (key, pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", span), ("text", pa.string()),
-    ])
-    rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = (
-        rows.where("doc is not null").mapInArrow(edges, EDGES_DDL)
-        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, EDGES_DDL)
+            for some in slices(batch, "text"):
+                found = some.column("found").to_pylist()
+                parts = [
+                    without_repeats(t.as_py(), [(f["start"], f["words"].encode()) for f in places or []], window)
+                    for t, places in zip(some.column("text").cast(pa.binary()), found, strict=True)
+                ]
+                columns = [pa.array(c, t) for c, t in zip(zip(*parts, strict=True), types, strict=True)]
+                columns[-1] = columns[-1].cast(pa.string())
+                yield pa.record_batch([some.column("doc"), *columns], names=[key, "n_words", "n_removed", "spans", "text"])
+
+    nothing = F.lit(None).cast(found.schema["found"].dataType).alias("found")
+    both = texts.join(found, "doc", "left").union(rows.where("doc is null").select("doc", "text", nothing))
+    return both.mapInArrow(
+        cut, f"`{key}` bigint, n_words bigint, n_removed bigint, spans array<struct<start:int,stop:int>>, text string"
     )
-    group = F.pmod(F.coalesce(F.col("doc"), F.xxhash64("text")), F.lit(groups)).cast("int")
-    both = rows.select(group.alias("bucket"), "doc", "text").unionByName(found, allowMissingColumns=True)
-    # The edges of a group of documents come before its texts.
-    return (
-        both.repartition("bucket").sortWithinPartitions("bucket", F.col("text").isNotNull())
-        .mapInArrow(cut, f"`{key}` bigint, n_words bigint, n_removed bigint, spans array<struct<start:int,stop:int>>, text string")
-    )
-
-
-def _without(text: bytes, found: np.ndarray, window: int) -> tuple[int, int, list, bytes]:
-    """(words, removed words, removed spans, what stays) of one text."""
-    words = text.split()
-    if not len(found) or len(words) < window:
-        return len(words), 0, [], b" ".join(words).decode()
-    data = np.frombuffer(text, dtype=np.uint8)
-    hashes = chains(find_words(data, np.array([0, len(data)])).hashes, window)
-    starts = np.flatnonzero(np.isin(hashes, found))
-    depth = np.zeros(len(words) + 1, dtype=np.int64)
-    depth[starts] += 1
-    depth[starts + window] -= 1
-    gone = np.cumsum(depth[:-1]) > 0
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).view(np.int8)))
-    spans = [{"start": a, "stop": b} for a, b in edges.reshape(-1, 2).tolist()]
-    return len(words), int(gone.sum()), spans, b" ".join(compress(words, ~gone)).decode()

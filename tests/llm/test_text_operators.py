@@ -18,6 +18,7 @@ from candlekit.llm import (
     decontamination, exact_dedup, html_text, license_rules, licenses, packing, simhash, substrings, tokens,
 )
 from candlekit.llm.components import connected
+from candlekit.llm.text_arrays import find_words
 
 SCHEMA = "doc_id bigint, text string, score double, hashes string, bucket int"
 PASSAGE = " ".join(f"shared{i}" for i in range(15))
@@ -237,6 +238,27 @@ def test_repeated_spans_match_a_search_of_all_windows(docs):
     assert rows_of(got) == sorted(expected, key=repr)
 
 
+def test_windows_whose_hashes_collide_both_stay(spark):
+    """Thue-Morse words and their complements have equal polynomial hashes modulo 2**64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    hashes = [find_words(np.frombuffer(w.encode(), np.uint8), np.array([0, 2048])).hashes for w in (word, other)]
+    assert hashes[0] == hashes[1] and word != other
+    start = " ".join(f"word{i}" for i in range(12))
+    made_up = [(1, f"{start} {word}"), (2, f"{start} {other}"), (3, f"so {start} {word}"), (4, f"{start} {other} {start} {word}")]
+    got = substrings.repeated_spans(spark.createDataFrame(made_up, "doc_id bigint, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 0, 3: 13, 4: 13}
+
+
+def test_stretches_that_touch_become_one_path():
+    rng = np.random.default_rng(5)
+    found = np.stack([rng.integers(0, 3, 400), rng.integers(0, 2, 400), rng.integers(-1, 2, 400), rng.integers(0, 90, 400), rng.integers(1, 4, 400)])
+    covered = {(*line, at) for *line, start, n in found.T.tolist() for at in range(start, start + n)}
+    paths = substrings.join_stretches(found).T.tolist()
+    assert sorted((*line, at) for *line, start, n in paths for at in range(start, start + n)) == sorted(covered)
+    assert not any((*line, start - 1) in covered or (*line, start + n) in covered for *line, start, n in paths)
+
+
 def test_fingerprints_match_the_definition_bit_by_bit():
     for _, text in TEXTS:
         w = [x.encode() for x in words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]

@@ -7,11 +7,13 @@ are neighbours too form one path. Spark then joins the paths to the texts of the
 the source's words to the texts that repeat them. Only words that are the same are removed.
 
 A corpus has about as many edges as words. They travel as blocks of numbers, which compress to
-some 12 bytes an edge. If a batch of documents has an edge in several of them, only the smallest
+some 9 bytes an edge. If a batch of documents has an edge in several of them, only the smallest
 one's place is dealt. The other places have their source already.
 
-Two different edges share a 64-bit hash once in about n**2 / 2**65 pairs. That never removes a
-word, but it can hide a repetition behind the wrong source.
+Edges are told apart by 56 to 64 bits of their hash, more for larger corpora. If a smaller
+document has another edge with the same bits, it can hide the real source: about one repeated edge
+in 10**8, or one in 10**6 for 100 TB. That matters only at the ends of a passage, where a word is
+then kept; no word is ever removed because of it.
 """
 
 from __future__ import annotations
@@ -31,32 +33,45 @@ from candlekit.llm.text_arrays import chains, find_words, slices, text_bytes, wh
 BATCH_BYTES = 6 << 20  # text searched at once
 BUCKET_BYTES = 16 << 20  # text whose edges make a bucket, about
 LEAST_BUCKETS = 256
+HASH_BITS = 48  # that tell the edges of a bucket apart
 FLUSHED = 1 << 20  # places sent back, or bytes of source text sent on, at once
 
-BLOCKS = "bucket int, numbers binary"
+BLOCKS = "bucket int, numbers array<binary>"
 PATHS = "doc bigint, start bigint, n bigint, source bigint, at bigint"
 PASSAGES = "source bigint, at bigint, n bigint, part int, words string"
 
 
 def pack(bucket: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    """A row for each run of equal ``bucket``, with that run's columns of ``numbers``. Of each
-    line all first bytes come first, then all second ones: what neighbours share compresses."""
+    """A row for each run of equal ``bucket``, with that run's columns of ``numbers``, whose first
+    line ascends. Each line's lowest bytes are compressed together, then the next ones, and so on."""
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]))
     blocks = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        least = numbers[:, a:b].min(axis=1, keepdims=True)
-        planes = np.ascontiguousarray(numbers[:, a:b] - least).view(np.uint8).reshape(len(numbers), b - a, 8).transpose(0, 2, 1)
-        blocks.append(least.tobytes() + planes.tobytes())
-    return pa.record_batch([pa.array(bucket[cuts[:-1]], pa.int32()), pa.array(blocks, pa.binary())], names=["bucket", "numbers"])
-
-
-def unpack(blocks: Iterable[bytes], lines: int) -> np.ndarray:
+        part = numbers[:, a:b]
+        least = part.min(axis=1, keepdims=True)
+        part = part - least
+        part[0, 1:] = np.diff(part[0])
+        planes = np.ascontiguousarray(part).view(np.uint8).reshape(-1, b - a, 8).transpose(0, 2, 1).reshape(-1, b - a)
+        used = planes.any(axis=1)
+        blocks.append([
+            np.append(least, b - a).tobytes(),
+            *(pa.compress(np.ascontiguousarray(p), codec="zstd", asbytes=True) if u else b"" for p, u in zip(planes, used, strict=True)),
+        ])
+    return pa.record_batch([pa.array(bucket[cuts[:-1]], pa.int32()), pa.array(blocks, pa.list_(pa.binary()))], names=["bucket", "numbers"])
+
+
+def unpack(blocks: Iterable[list[bytes]]) -> np.ndarray:
     """The numbers of all blocks, side by side."""
     parts = []
-    for block in blocks:
-        least = np.frombuffer(block, np.int64, lines)[:, None]
-        planes = np.frombuffer(block, np.uint8, offset=8 * lines).reshape(lines, 8, -1)
-        parts.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0] + least)
+    for head, *packed in blocks:
+        *least, n = np.frombuffer(head, np.int64)
+        planes = np.zeros((len(packed), n), dtype=np.uint8)
+        for plane, data in zip(planes, packed, strict=True):
+            if data:
+                plane[:] = np.frombuffer(pa.decompress(data, int(n), codec="zstd"), np.uint8)
+        part = np.ascontiguousarray(planes.reshape(len(least), 8, n).transpose(0, 2, 1)).view(np.int64)[..., 0]
+        np.cumsum(part[0], out=part[0])
+        parts.append(part + np.array(least)[:, None])
     return np.concatenate(parts, axis=1)
 
 
@@ -113,6 +128,7 @@ def repeated_paths(rows: DataFrame, window: int, bits: int) -> DataFrame:
     """(doc, start, n, source, at) for ``rows`` (doc, text): ``n`` neighbouring edges from word
     ``start`` of a document that by their hashes also start at word ``at`` of a smaller one."""
     groups = (1 << bits) + 1  # odd, so that ids with a common factor of two spread as well
+    spare = max(64 - bits - HASH_BITS, 0)
 
     def by_document(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = found[:, np.lexsort((*found[3::-1], found[0] % groups))]
@@ -125,10 +141,10 @@ def repeated_paths(rows: DataFrame, window: int, bits: int) -> DataFrame:
                 inside = whole_runs(words.first, window)
                 text = words.texts()[: len(inside)][inside]
                 places = np.flatnonzero(inside) - words.first[text]
-                hashes = chains(words.hashes, window)[inside].view(np.int64)
+                hashes = (chains(words.hashes, window)[inside] >> np.uint64(spare)).view(np.int64)
                 first, found = find_sources(hashes, part.column(0).to_numpy()[text], places)
                 if first.size:
-                    yield pack((first[0] >> (64 - bits)) + (1 << bits - 1), first)
+                    yield pack((first[0] >> (64 - spare - bits)) & ((1 << bits) - 1), first)
                 if found.size:  # has its source already: only passes through
                     group, found = by_document(join_stretches(found))
                     yield pack(-1 - group, found)
@@ -138,7 +154,7 @@ def repeated_paths(rows: DataFrame, window: int, bits: int) -> DataFrame:
         for bucket in grouped(batches, ["bucket"]):
             blocks = bucket.column("numbers").to_pylist()
             known = bucket.column("bucket")[0].as_py() < 0
-            waiting.append(unpack(blocks, 5) if known else find_sources(*unpack(blocks, 3))[1])
+            waiting.append(unpack(blocks) if known else find_sources(*unpack(blocks))[1])
             if sum(found.shape[1] for found in waiting) >= FLUSHED:
                 yield pack(*by_document(np.concatenate(waiting, axis=1)))
                 waiting = []
@@ -147,7 +163,7 @@ def repeated_paths(rows: DataFrame, window: int, bits: int) -> DataFrame:
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, ["bucket"]):
-            doc, source, offset, start, n = join_stretches(unpack(group.column("numbers").to_pylist(), 5))
+            doc, source, offset, start, n = join_stretches(unpack(group.column("numbers").to_pylist()))
             columns = doc, start, n, source, start + offset
             yield pa.record_batch([pa.array(c) for c in columns], names=["doc", "start", "n", "source", "at"])
 

@@ -217,3 +217,24 @@ def test_batches_become_files_that_replace_those_of_their_name(spark, tmp_path):
     both = replace_landed_files(read_landed_files(spark, str(tmp_path / "old")), fresh)
     counts = {r.file_name[:3]: r["count"] for r in both.groupBy("file_name").count().collect()}
     assert counts == {"AAA": 5, "BBB": 3, "CCC": 4}
+
+
+def test_many_small_batches_are_written_faster_than_by_sparks_writer(spark, tmp_path):
+    """A writer set up by Spark for each file would take most of a run with many small batches."""
+    import time
+
+    from candlekit.sources import write_landed_files
+
+    rows = [row for i in range(600) for row in _rows("AAAUSDT", "incremental", f"{20000000 + i}_0000", range(1))]
+    batches = _frame(spark, rows)
+
+    def seconds(write) -> float:
+        start = time.perf_counter()
+        write()
+        return time.perf_counter() - start
+
+    write_landed_files(batches.limit(1), str(tmp_path / "first"))  # starts the Python workers
+    own = seconds(lambda: write_landed_files(batches, str(tmp_path / "own")))
+    plain = seconds(lambda: batches.repartition("batch").write.partitionBy("batch").parquet(str(tmp_path / "plain")))
+    assert len(list((tmp_path / "own").glob("AAA*.parquet"))) == 600
+    assert own < plain

@@ -141,6 +141,41 @@ def test_pairs_of_coins_without_varying_returns_have_no_correlation(spark):
     assert found["A", "E"] == (0, None, 1, 1, 0)
 
 
+def test_pairs_are_compared_without_a_row_for_each_shared_hour(spark):
+    """Rows for each pair and hour would grow with the square of the coins."""
+    import numpy as np
+
+    draw = np.random.default_rng(5)
+    closes = draw.lognormal(0, 0.02, (30, 60)).cumprod(axis=1)
+    closes[3] *= 1e9
+    closes[4, 1:] = closes[4, 0]  # returns that do not vary
+    closes[5, 30:] = 2.0 ** np.arange(30)  # nor do these, over the hours that coin 6 shares
+    there = draw.random((30, 60)) < 0.9
+    there[6, :32] = False
+    rows = [
+        (f"C{i:02}", START + timedelta(hours=h), float(closes[i, h]), "BUY" if (i + h) % 7 == 0 else "HOLD")
+        for i in range(30) for h in range(60) if there[i, h]
+    ]
+    together = comovement.coins_moving_together(
+        spark.createDataFrame(rows, "symbol string, open_time timestamp, close double, signal string")
+    )
+    assert "Join" not in together._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.symbol_a, r.symbol_b): tuple(r)[2:] for r in together.collect()}
+    assert len(found) == 435
+    returns = np.full((30, 60), np.nan)
+    both = there[:, 1:] & there[:, :-1]
+    returns[:, 1:][both] = ((closes[:, 1:] - closes[:, :-1]) / closes[:, :-1] * 100)[both]
+    buys = there & ((np.arange(30)[:, None] + np.arange(60)) % 7 == 0)
+    for (a, b), got in found.items():
+        i, j = int(a[1:]), int(b[1:])
+        shared = ~np.isnan(returns[i]) & ~np.isnan(returns[j])
+        x, y = returns[i][shared], returns[j][shared]
+        varies = np.ptp(x) > 0 and np.ptp(y) > 0
+        expected = pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9) if varies else None
+        assert got == (shared.sum(), expected, buys[i].sum(), buys[j].sum(), (buys[i] & buys[j]).sum())
+    assert found["C05", "C06"][1] is None and found["C04", "C07"][1] is None
+
+
 def replayed_account(candles, cash=10_000.0):
     """(day, n_held, cash, value, hold_value) by walking through all candles in order."""
     candles = [c for c in candles if c[0] is not None and c[2] is not None and c[2] > 0]

hourly_candles_from_trades: keep trades with neighbouring ids in one task

Symptom: The job shuffled three times its input: 250 MB for 0.08 GB of trades.
Evidence: Dealing trades by single id scattered each hour over all tasks. Summing by hour then hardly reduced anything, and 1,275,002 partial candles (119 MB) were shuffled for 249,293 candles.
Fix: Trades are dealt by symbol and block of 1,024 ids, so an hour lies in few tasks. Copies of a trade still meet by their id. This also saves a sort before the first shuffle.
Effect: at 1 GB of input CPU 603 -> 434 s, shuffle 2.88 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2522 -> 1402 s, shuffle 20.41 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 552 -> 424 s, shuffle 2.88 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -1,7 +1,7 @@
 """Raw ticks: redelivery dedup, hourly candles, arrival lag and lateness impact.
 
 Ticks are the largest table and one symbol can hold a large share of them. Every shuffle
-here is keyed by (symbol, trade_id) or (symbol, hour), never by symbol alone, so a hot
+here is keyed by symbol and trade ids or hour, never by symbol alone, so a hot
 symbol spreads over many tasks; per-symbol reports aggregate partially before the shuffle.
 """
 
@@ -44,8 +44,14 @@ def dedup_trades(trades: DataFrame) -> DataFrame:
 
 
 def unique_trades(trades: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_id) with its earliest arrival time ``first_received``."""
-    agg = trades.groupBy("symbol", "trade_id").agg(
+    """One row per (symbol, trade_id) with its earliest arrival time ``first_received``.
+
+    An exchange numbers a symbol's trades as they happen. So blocks of 1,024 ids are kept
+    together: an hour's trades then lie in few tasks, which sum most of them before a shuffle by
+    hour. Copies of a trade have the same id and meet in one task, whatever their times.
+    """
+    blocks = trades.withColumn("_block", F.shiftright("trade_id", 10)).repartition("symbol", "_block")
+    agg = blocks.groupBy("symbol", "_block", "trade_id").agg(
         F.min(F.struct("received_at", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker")).alias("_f")
     )
     return agg.select(

@@ -15,7 +15,7 @@ from candlekit.operators import pages as page_ops
 from candlekit.operators.bronze import scan_bronze
 from candlekit.operators.signals import gold_trading_signal
 from candlekit.operators.silver import fact_ohlcv, missing_hours, refetch_plan
-from candlekit.operators.trades import hourly_candles_from_trades
+from candlekit.operators.trades import hourly_candles_from_trades, unique_trades
 
 H = 3_600_000
 T0 = 1_735_689_600_000  # 2025-01-01 00:00 UTC
@@ -248,3 +248,19 @@ def test_cross_frequency_by_volatility(spark):
     assert abs(a.crosses_per_1000 - 1000.0 / 3) < 1e-9
     assert abs(a.volatility_pct - 200 ** 0.5) < 1e-9  # changes +10 % and -10 %
     assert (b.n_candles, b.n_golden_crosses, b.crosses_per_1000, b.volatility_pct) == (1, 0, 0.0, None)
+
+
+def test_trades_of_an_hour_meet_in_few_tasks(spark):
+    """Trades numbered as they happen; one comes again with another time, in another hour."""
+    rows = [(i, "AAAUSDT", "10.0", "1.0", None, T0 + i * H // 200, False, _ts(T0)) for i in range(4000)]
+    again = (7, "AAAUSDT", "99.0", "1.0", None, T0 + 5 * H, False, _ts(T0 + H))
+    trades = spark.createDataFrame([*rows, again], schemas.TRADES)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        hour = F.floor(F.col("trade_time") / H)
+        places = unique_trades(trades).groupBy(hour, F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(r["count"] for r in places) == 4000
+    assert len(places) <= 20 + 4

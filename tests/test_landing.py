@@ -158,6 +158,37 @@ def test_an_old_repair_and_a_new_candle_leave_the_months_between_alone(spark, tm
     assert not compare(read_series_table(spark, gold, schemas.GOLD), full)
 
 
+def test_a_gold_refresh_reads_its_keys_once(spark, tmp_path):
+    """Reading is counted in a step before the refresh; one key has no symbol and one comes twice."""
+    from pyspark.sql import functions as F
+
+    from candlekit import schemas
+    from candlekit.operators.signals import gold_trading_signal
+    from candlekit.plans.warehouse import build_gold, merge_into_silver, refresh_gold_range
+    from candlekit.sources import read_series_table, write_series_table
+    from tests.duckdb_compare import compare
+
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    early = _candles(spark, [h for h in range(60) if h != 30])
+    unnamed = _candles(spark, [5]).withColumn("symbol", F.lit(None).cast("string"))
+    late = _candles(spark, [30, 60], close=300.0).unionByName(unnamed)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    write_series_table(early, silver)
+    build_gold(spark, silver, gold)
+    merge_into_silver(spark, silver, late)
+    keys = late.unionByName(unnamed).select("symbol", "open_time")
+    refresh_gold_range(spark, silver, gold, keys.mapInArrow(count, keys.schema))
+    assert read.value == 4
+    full = gold_trading_signal(early.unionByName(late)).toPandas()
+    assert not compare(read_series_table(spark, gold, schemas.GOLD), full)
+
+
 def test_gold_from_uploaded_files_and_from_landed_batches(spark, tmp_path):
     """The loaders' files hold 12 columns and name their symbol in the file's own name."""
     import pyarrow as pa
